@@ -1,0 +1,37 @@
+"""Joins on conditions that have no equality key.
+
+Spark runs such a join as a nested loop. With one side broadcast, every task
+streams its share of the large side past the small side and nothing is
+shuffled; without a broadcast it becomes a product of partitions. The small
+side is therefore counted and sent out in pieces of bounded size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_theta_join(large: DataFrame, small: DataFrame, condition: Column,
+                         n_small: int | None = None,
+                         max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Inner join of ``large`` with ``small`` on ``condition``.
+
+    ``small`` is counted unless ``n_small`` is given. Up to ``max_rows`` rows
+    go out as one broadcast; beyond that, rows are hashed into pieces of about
+    half that size, each joined with its own broadcast, and the results are
+    unioned — the memory each task needs stays bounded as ``small`` grows.
+    """
+    n = small.count() if n_small is None else n_small
+    if n <= max_rows:
+        return large.join(F.broadcast(small), condition, "inner")
+    pieces = -(-n // (max_rows // 2))
+    keyed = small.withColumn("_piece", F.pmod(F.xxhash64(*small.columns), F.lit(pieces)))
+    result = None
+    for k in range(pieces):
+        part = keyed.where(F.col("_piece") == k).drop("_piece")
+        joined = large.join(F.broadcast(part), condition, "inner")
+        result = joined if result is None else result.unionByName(joined)
+    return result
