@@ -227,3 +227,15 @@ def monthly_overview(temperature: DataFrame, threshold=WARM_THRESHOLD,
                  (to_double(F.sum("total")) / F.sum("n_readings")).alias("mean_value"),
                  F.sum("n_above").cast("bigint").alias("n_above"),
                  F.count(F.when(F.col("n_above") > 0, True)).alias("n_stations_above")))
+
+
+def station_coverage(readings: DataFrame) -> DataFrame:
+    """Per station and year: days with at least one non-null reading, days in
+    the calendar year, and their ratio — the gaps behind monthly means."""
+    days = (_valued(readings).select("station", "date").distinct()
+            .groupBy("station", F.year("date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("days_with_readings")))
+    first = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+    in_year = F.datediff(F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)), first)
+    return (days.withColumn("days_in_year", in_year)
+            .withColumn("coverage", F.col("days_with_readings") / F.col("days_in_year")))

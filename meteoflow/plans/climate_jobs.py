@@ -372,3 +372,18 @@ def readings_join_area(spark: SparkSession, folder: str) -> DataFrame:
     """Precipitation readings paired with every list row of their station."""
     return areas.readings_join_area(tables.precipitation(spark, folder),
                                     tables.area_stations(spark, folder))
+
+
+STATION_COVERAGE_SQL = """
+SELECT station, year, count(*) AS days_with_readings,
+       CAST(make_date(year + 1, 1, 1) - make_date(year, 1, 1) AS INTEGER) AS days_in_year,
+       count(*) / (make_date(year + 1, 1, 1) - make_date(year, 1, 1)) AS coverage
+FROM (SELECT DISTINCT station, date, CAST(year(date) AS INTEGER) AS year
+      FROM temperature_readings WHERE value IS NOT NULL)
+GROUP BY station, year
+"""
+
+
+def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of calendar days with temperature readings, per station and year."""
+    return climate.station_coverage(tables.temperature(spark, folder))

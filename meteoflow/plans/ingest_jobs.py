@@ -8,9 +8,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import areas, climate
+from ..operators import areas, cleaning, climate
 from ..sources import delivered, tables
-from ..sources.sinks import save_text
+from ..sources.sinks import save_table, save_text
 
 # SQL statement of the reading-line rules over ``delivered_lines``; {kind} is substituted.
 _READING_LINES_SQL = r"""
@@ -225,3 +225,36 @@ def export_readings_text(spark: SparkSession, folder: str, output: str | None =
     if output:
         lines.write.mode("errorifexists").text(output)
     return lines
+
+
+DEDUPLICATE_READINGS_SQL = """
+SELECT station, date, time, value, quality, count(*) AS copies,
+       min(received_at) AS first_received_at
+FROM temperature_readings
+GROUP BY station, date, time, value, quality
+"""
+
+
+def deduplicate_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Temperature readings with copies and re-deliveries collapsed to their
+    first arrival; given ``output``, written as a table."""
+    result = cleaning.deduplicate_readings(tables.temperature(spark, folder))
+    if output:
+        save_table(result, output)
+    return result
+
+
+LATE_ARRIVALS_SQL = """
+SELECT station, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS n_readings, count(*) FILTER (WHERE delay > 86400000000) AS n_late,
+       max(delay) / 86400e6 AS max_delay_days
+FROM (SELECT station, date,
+             epoch_us(received_at) - epoch_us(date + CAST(time AS TIME)) AS delay
+      FROM temperature_readings)
+GROUP BY 1, 2, 3
+"""
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and month, readings that arrived more than a day late."""
+    return cleaning.late_arrivals(tables.temperature(spark, folder))
