@@ -39,12 +39,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.calendar import SECONDS_PER_DAY, day_number, minute_of_day, second_of_day
 from ..functions.geo import haversine_km
 from ..functions.kernels import (DAY_AHEAD, INTRADAY, day_ahead_day_gap, gaussian,
                                  intraday_day_gap)
+from ..functions.literals import literal_rows
 from .catalog import require_known, station_positions
 
 # The eleven target times of a forecast day, two hours apart; 24:00:00 is the end of the day.
@@ -161,13 +161,17 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def forecast(temperature: DataFrame, stations: DataFrame, targets: DataFrame, variant: str,
              bandwidths: Sequence[float] | None = None, id_col: str = "target_id",
-             n_instants: int | None = None) -> DataFrame:
+             n_instants: int | None = None, last_day: dt.date | None = None) -> DataFrame:
     """``id_col``, prediction_sum, prediction_product for every row of ``targets``.
 
     ``targets`` needs ``id_col, lat, lon, day, time``. Requests with a null
     coordinate, no history or a vanishing total weight get null predictions.
+    ``last_day``, when the caller knows the latest requested day, bounds the
+    history with a literal date filter that reaches the Parquet scan.
     """
     h_dist, h_day, h_hour = bandwidths or BANDWIDTHS[variant]
+    if last_day is not None:
+        temperature = temperature.where(F.col("date") <= F.lit(last_day))
     located = prepare_targets(targets, variant, id_col)
     instants = located.select("t_day", "t_clock").distinct()
     sums = paired_sums(temperature, instants, variant, h_day, h_hour, n_instants)
@@ -189,11 +193,9 @@ def forecast(temperature: DataFrame, stations: DataFrame, targets: DataFrame, va
 def day_targets(spark: SparkSession, lat: float, lon: float, day: dt.date,
                 times: Sequence[str] = TARGET_TIMES) -> DataFrame:
     """The requests of one place and day: one row per target time, keyed by time."""
-    schema = T.StructType([T.StructField("time", T.StringType()),
-                           T.StructField("lat", T.DoubleType()),
-                           T.StructField("lon", T.DoubleType()),
-                           T.StructField("day", T.DateType())])
-    return spark.createDataFrame([(t, float(lat), float(lon), day) for t in times], schema)
+    return literal_rows(spark, ["time", "lat", "lon", "day"],
+                        [(t, float(lat), float(lon), day) for t in times],
+                        ["string", "double", "double", "date"])
 
 
 def point_forecast(temperature: DataFrame, stations: DataFrame, lat: float, lon: float,
@@ -203,7 +205,7 @@ def point_forecast(temperature: DataFrame, stations: DataFrame, lat: float, lon:
     """time, prediction for the target times of one place and day."""
     spark = temperature.sparkSession
     result = forecast(temperature, stations, day_targets(spark, lat, lon, day, times), variant,
-                      bandwidths, id_col="time", n_instants=len(times))
+                      bandwidths, id_col="time", n_instants=len(times), last_day=day)
     column = "prediction_product" if combine == PRODUCT else "prediction_sum"
     return result.select("time", F.col(column).alias("prediction"))
 
@@ -214,9 +216,9 @@ def point_forecast_all(temperature: DataFrame, stations: DataFrame, lat: float,
     spark = temperature.sparkSession
     requests = day_targets(spark, lat, lon, day, times)
     intraday = forecast(temperature, stations, requests, INTRADAY, id_col="time",
-                        n_instants=len(times))
+                        n_instants=len(times), last_day=day)
     day_ahead = forecast(temperature, stations, requests, DAY_AHEAD, id_col="time",
-                         n_instants=len(times))
+                         n_instants=len(times), last_day=day)
     return (intraday.select("time", F.col("prediction_sum").alias("intraday_sum"),
                             F.col("prediction_product").alias("intraday_product"))
             .join(day_ahead.select("time", F.col("prediction_product").alias("day_ahead_product"),
@@ -229,7 +231,8 @@ def station_site_forecasts(temperature: DataFrame, stations: DataFrame, day: dt.
     """Forecast at every catalog station's own position: station, prediction."""
     sites = (station_positions(stations)
              .select("station", "lat", "lon", F.lit(day).alias("day"), F.lit(time).alias("time")))
-    result = forecast(temperature, stations, sites, variant, id_col="station", n_instants=1)
+    result = forecast(temperature, stations, sites, variant, id_col="station", n_instants=1,
+                      last_day=day)
     column = "prediction_product" if combine == PRODUCT else "prediction_sum"
     return result.select("station", F.col(column).alias("prediction"))
 
@@ -237,8 +240,7 @@ def station_site_forecasts(temperature: DataFrame, stations: DataFrame, day: dt.
 # -- kernel inspection tables ------------------------------------------------------------------
 
 def _time_targets(spark: SparkSession, day: dt.date, times: Sequence[str], variant: str) -> DataFrame:
-    schema = T.StructType([T.StructField("target_time", T.StringType())])
-    base = spark.createDataFrame([(t,) for t in times], schema)
+    base = literal_rows(spark, ["target_time"], [(t,) for t in times], ["string"])
     return base.select("target_time", day_number(F.lit(day)).alias("t_day"),
                        target_clock(F.col("target_time"), variant).alias("t_clock"))
 
