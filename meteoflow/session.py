@@ -55,3 +55,13 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of the work folder for one run."""
     return f"{work_dir(spark)}/meteoflow/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet in a new folder of the work folder and read it
+    back: later plans start from the written rows instead of recomputing them,
+    and a lost executor costs a re-read, not a recomputation."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
