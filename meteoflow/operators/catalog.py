@@ -25,11 +25,11 @@ def catalog_check(stations: DataFrame) -> DataFrame:
 
 
 def fail_on_conflict(check: DataFrame) -> DataFrame:
-    """The check with its status column evaluated so that a conflict fails the run."""
+    """The check, failing the run at the first station with status 'conflict'."""
     message = F.concat(F.lit("station "), F.col("station"),
                        F.lit(" is listed with conflicting positions"))
-    return check.withColumn("status", F.when(F.col("status") == "conflict", F.raise_error(message))
-                            .otherwise(F.col("status")))
+    return check.where(F.when(F.col("status") == "conflict", F.raise_error(message))
+                       .otherwise(F.lit(True)))
 
 
 def station_positions(stations: DataFrame) -> DataFrame:
@@ -46,17 +46,19 @@ def station_positions(stations: DataFrame) -> DataFrame:
     conflict = (F.col("lat") != F.col("lat_hi")) | (F.col("lon") != F.col("lon_hi"))
     message = F.concat(F.lit("station "), F.col("station"),
                        F.lit(" is listed with conflicting positions"))
-    return agg.select(
-        "station",
-        F.when(conflict, F.raise_error(message)).otherwise(F.col("lat")).cast("double").alias("lat"),
-        F.col("lon"))
+    # A filter is never pruned, so the check runs whichever columns are used later.
+    return (agg.where(F.when(conflict, F.raise_error(message)).otherwise(F.lit(True)))
+            .select("station", "lat", "lon"))
 
 
 def require_known(df: DataFrame, probe: str, what: str = "station") -> DataFrame:
-    """Fail the job for a row whose ``probe`` column came back null from a lookup join."""
+    """Fail the job for a row whose ``probe`` column came back null from a lookup join.
+
+    The check is a filter: unlike a projected column it cannot be pruned away,
+    and it keeps the lookup join in the plan.
+    """
     message = F.concat(F.lit(f"unknown {what} "), F.coalesce(F.col("station"), F.lit("<null>")))
-    return df.withColumn(probe, F.when(F.col(probe).isNull(), F.raise_error(message))
-                         .otherwise(F.col(probe)).cast("double"))
+    return df.where(F.when(F.col(probe).isNull(), F.raise_error(message)).otherwise(F.lit(True)))
 
 
 def unknown_station_readings(temperature: DataFrame, precipitation: DataFrame,

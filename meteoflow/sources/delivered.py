@@ -72,14 +72,17 @@ def _station_fields(fields: Column):
     return F.coalesce(valid, F.lit(False)), {"station": fields[0], "lat": lat, "lon": lon}
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, kind_of_all: str | None = None) -> DataFrame:
     """Every delivered line with its kind, a ``valid`` flag and typed fields.
 
     Columns: file_name, line_no, line, kind, valid, station, date, time,
     value, quality, lat, lon. Typed fields are null on invalid lines and on
-    fields the kind does not have.
+    fields the kind does not have. The kind comes from each file's path unless
+    ``kind_of_all`` names it for every line.
     """
-    kind = file_kind(F.col("file_name"))
+    kind = F.lit(kind_of_all) if kind_of_all else file_kind(F.col("file_name"))
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("int"))
     clean = strip_one_cr(F.col("line"))
     fields = F.split(clean, ";", -1)
     # ``element_at``-style access beyond the end would fail under ANSI rules;
