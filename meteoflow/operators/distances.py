@@ -10,11 +10,12 @@ handling splitting a station that holds a large share of the readings.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import haversine_km
+from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..functions.kernels import DAY_AHEAD, INTRADAY, gaussian
 from .catalog import require_known, station_positions
 
@@ -92,14 +93,44 @@ def nearby_observations(temperature: DataFrame, stations: DataFrame, lat: float,
     return placed.where(F.col("distance_km") < F.lit(float(radius_km)))
 
 
+def _cell(lat, lon):
+    """One-degree cell of a position; longitude cells wrap at ±180."""
+    return (F.floor(lat).cast("int").alias("lat_cell"),
+            (F.pmod(F.floor(lon).cast("int") + 180, F.lit(360)) - 180).alias("lon_cell"))
+
+
+def _cells_within(lat: Column, lon: Column, radius_km: float) -> Column:
+    """Every one-degree cell that can hold a point closer than ``radius_km``.
+
+    The great-circle distance is at least the latitude arc, so latitude can
+    differ by less than r / R radians. From the haversine term,
+    cos φ1 · cos φ2 · sin²(Δλ/2) < sin²(r / 2R) bounds the longitude
+    difference, with φ2 at most that latitude arc away from φ1; where the bound
+    exceeds a half circle (near the poles) every longitude cell is kept.
+    """
+    arc = float(radius_km) / EARTH_RADIUS_KM
+    dlat = math.degrees(arc)
+    far_lat = F.least(F.abs(lat) + F.lit(dlat), F.lit(90.0))
+    denom = F.sqrt(F.cos(F.radians(lat)) * F.cos(F.radians(far_lat)))
+    ratio = F.lit(math.sin(arc / 2)) / denom
+    dlon = F.when(ratio >= 1, F.lit(180.0)).otherwise(F.degrees(2 * F.asin(ratio)))
+    lat_cells = F.sequence(F.floor(lat - dlat).cast("int"), F.floor(lat + dlat).cast("int"))
+    lon_cells = F.when(dlon >= 180, F.sequence(F.lit(-180), F.lit(179))).otherwise(
+        F.transform(F.sequence(F.floor(lon - dlon).cast("int"), F.floor(lon + dlon).cast("int")),
+                    lambda c: F.pmod(c + 180, F.lit(360)) - 180))
+    return F.flatten(F.transform(lat_cells, lambda a: F.transform(
+        F.array_distinct(lon_cells), lambda b: F.struct(a.alias("lat_cell"), b.alias("lon_cell")))))
+
+
 def targets_nearby_observations(targets: DataFrame, temperature: DataFrame,
                                 stations: DataFrame,
                                 radius_km: float = NEARBY_RADIUS_KM) -> DataFrame:
     """For each located request, the readings on its day within the radius.
 
-    Readings meet requests by an equi-join on the date, so only rows dated on
-    a requested day go further; the radius test then needs the station's
-    position, joined by id.
+    Readings meet requests by an equi-join on (date, one-degree cell): each
+    request lists the few cells that can hold a station within the radius,
+    so a busy day pairs a request only with readings near it, never with
+    every reading of that day; the exact distance test follows.
     """
     located = (targets.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
                .select("target_id", F.col("day").alias("date"), F.col("lat").alias("t_lat"),
@@ -108,7 +139,11 @@ def targets_nearby_observations(targets: DataFrame, temperature: DataFrame,
     rows = (temperature.select("station", "date", "time", "value")
             .join(days, "date", "left_semi"))
     placed = require_known(rows.join(station_positions(stations), "station", "left"), "lat")
-    return (placed.join(located, "date", "inner")
+    placed = placed.select("*", *_cell(F.col("lat"), F.col("lon")))
+    cells = (located.select("*", F.explode(_cells_within(F.col("t_lat"), F.col("t_lon"),
+                                                         radius_km)).alias("cell"))
+             .select("target_id", "date", "t_lat", "t_lon", "cell.lat_cell", "cell.lon_cell"))
+    return (placed.join(cells, ["date", "lat_cell", "lon_cell"], "inner")
             .withColumn("distance_km", haversine_km("t_lat", "t_lon", "lat", "lon"))
             .where(F.col("distance_km") < F.lit(float(radius_km)))
             .select("target_id", "station", "time", "value", "distance_km"))

@@ -149,3 +149,25 @@ def test_error_metric_choice(spark):
     best = {r["kernel"]: r for r in tuning.best_bandwidths(errors).collect()}
     assert best["day"]["h_by_signed"] == 1.0 and best["day"]["h_by_mae"] == 2.0
     assert best["hour"]["h_by_mae"] is None
+
+
+def test_nearby_cells_cover_every_close_station(spark):
+    import math
+    import random
+    from meteoflow.operators.distances import _cell, _cells_within
+    rnd = random.Random(3)
+    pairs = []
+    while len(pairs) < 400:
+        lat = rnd.choice([rnd.uniform(-89.9, 89.9), rnd.uniform(80, 89.9), rnd.uniform(55, 69)])
+        lon = rnd.choice([rnd.uniform(-180, 180), rnd.uniform(178, 180), rnd.uniform(-180, -178)])
+        lat2 = max(-90.0, min(90.0, lat + rnd.uniform(-1, 1)))
+        lon2 = lon + rnd.uniform(-40, 40) if abs(lat) > 80 else lon + rnd.uniform(-3, 3)
+        lon2 = (lon2 + 180) % 360 - 180
+        p1, p2, l1, l2 = map(math.radians, (lat, lat2, lon, lon2))
+        a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((l2 - l1) / 2) ** 2
+        if 2 * 6367 * math.asin(math.sqrt(min(1.0, a))) < 100:
+            pairs.append((lat, lon, lat2, lon2))
+    df = spark.createDataFrame(pairs, "t_lat double, t_lon double, lat double, lon double")
+    checked = df.select(F.struct(*_cell(F.col("lat"), F.col("lon"))).alias("own"),
+                        _cells_within(F.col("t_lat"), F.col("t_lon"), 100.0).alias("cells"))
+    assert checked.where(~F.array_contains("cells", F.col("own"))).count() == 0
