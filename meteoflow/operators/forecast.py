@@ -46,6 +46,7 @@ from ..functions.kernels import (DAY_AHEAD, INTRADAY, day_ahead_day_gap, gaussia
                                  intraday_day_gap)
 from ..functions.literals import literal_rows
 from .catalog import require_known, station_positions
+from .joins import broadcast_theta_join
 
 # The eleven target times of a forecast day, two hours apart; 24:00:00 is the end of the day.
 TARGET_TIMES = ("04:00:00", "06:00:00", "08:00:00", "10:00:00", "12:00:00", "14:00:00",
@@ -55,8 +56,6 @@ TARGET_TIMES = ("04:00:00", "06:00:00", "08:00:00", "10:00:00", "12:00:00", "14:
 BANDWIDTHS = {INTRADAY: (100.0, 3.0, 2.0), DAY_AHEAD: (40.0, 10.0, 2.0)}
 
 MIN_TOTAL_WEIGHT = 1e-290
-# Largest number of distinct request instants sent to every task in one piece.
-MAX_BROADCAST_INSTANTS = 200_000
 PRODUCT = "product"
 SUM = "sum"
 
@@ -114,45 +113,81 @@ def prepare_targets(targets: DataFrame, variant: str, id_col: str = "target_id")
                     target_clock(F.col("time"), variant).alias("t_clock")))
 
 
-def station_instant_sums(temperature: DataFrame, instants: DataFrame, variant: str,
-                         h_day: float, h_hour: float) -> DataFrame:
-    """Per (station, instant): the sums both kernel combinations need.
+def station_clock_sums(temperature: DataFrame, days: DataFrame, variant: str, h_day: float,
+                       n_days: int | None = None) -> DataFrame:
+    """Per (station, target day, reading time of day): the readings before the
+    day weighted by the seasonal kernel, plus plain counts and sums.
 
-    product: p1 = Σ k_day·k_hour·v, p0 = Σ k_day·k_hour
-    sum:     n = count, v = Σ v, e1 = Σ (k_day + k_hour)·v, e0 = Σ (k_day + k_hour)
+    The seasonal weight depends on the reading's date and the target day only
+    (intraday: also on whether the reading's time of day falls after the
+    target's, which moves it one whole day closer), so it is computed once per
+    reading and target day, not once per target time. Columns: ``a0v, a0``
+    (weighted sum and weight at d = days apart), ``a1v, a1`` (at d - 1,
+    intraday only), ``nb, vb`` (count and sum of earlier dates) and ``ns, vs``
+    (the target day itself, intraday only). Target days are a broadcast side
+    of bounded size, sent in pieces when there are very many.
     """
-    pairs = history_pairs(prepare_readings(temperature, variant), instants, variant)
-    k_day = gaussian(F.col("day_gap"), h_day, variant)
-    k_hour = gaussian(F.col("hour_gap"), h_hour, variant)
-    weighted = pairs.select("station", "t_day", "t_clock", "value",
-                            (k_day * k_hour).alias("kp"), (k_day + k_hour).alias("ks"))
+    readings = prepare_readings(temperature, variant)
+    if variant == INTRADAY:
+        cond = F.col("r_day") <= F.col("t_day")
+    else:
+        cond = F.col("r_day") < F.col("t_day")
+    pairs = broadcast_theta_join(readings, days, cond, n_days)
+    d = (F.col("t_day") - F.col("r_day")).cast("long")
     v = F.col("value")
-    return (weighted.groupBy("station", "t_day", "t_clock")
-            .agg(F.sum(F.col("kp") * v).alias("p1"), F.sum("kp").alias("p0"),
-                 F.count(F.lit(1)).alias("n"), F.sum(v).alias("v"),
-                 F.sum(F.col("ks") * v).alias("e1"), F.sum("ks").alias("e0")))
+    before = F.col("r_day") < F.col("t_day")
+    if variant == INTRADAY:
+        k0 = gaussian(intraday_day_gap(d), h_day, INTRADAY)
+        k1 = gaussian(intraday_day_gap(d - 1), h_day, INTRADAY)
+        sums = [F.sum(F.when(before, k0 * v)).alias("a0v"), F.sum(F.when(before, k0)).alias("a0"),
+                F.sum(F.when(before, k1 * v)).alias("a1v"), F.sum(F.when(before, k1)).alias("a1"),
+                F.count(F.when(before, True)).alias("nb"), F.sum(F.when(before, v)).alias("vb"),
+                F.count(F.when(~before, True)).alias("ns"), F.sum(F.when(~before, v)).alias("vs")]
+    else:
+        k0 = gaussian(day_ahead_day_gap(d), h_day, DAY_AHEAD)
+        sums = [F.sum(k0 * v).alias("a0v"), F.sum(k0).alias("a0"),
+                F.count(F.lit(1)).alias("nb"), F.sum(v).alias("vb")]
+    return pairs.groupBy("station", "t_day", "r_clock").agg(*sums)
 
 
-def paired_sums(temperature: DataFrame, instants: DataFrame, variant: str, h_day: float,
-                h_hour: float, n_instants: int | None = None) -> DataFrame:
-    """``station_instant_sums`` with the broadcast side kept bounded.
+def station_instant_sums(temperature: DataFrame, instants: DataFrame, variant: str,
+                         h_day: float, h_hour: float, n_days: int | None = None) -> DataFrame:
+    """Per (station, instant): the sums both kernel combinations need.
+
+    product: p1 = Σ k_day·k_hour·v, p0 = Σ k_day·k_hour
+    sum:     n = count, v = Σ v, e1 = Σ (k_day + k_hour)·v, e0 = Σ (k_day + k_hour)
 
-    The instants are counted unless the caller knows their number. Up to
-    ``MAX_BROADCAST_INSTANTS`` go out in one broadcast; beyond that they are
-    hashed into chunks of about that size, each chunk its own broadcast join,
-    and the per-chunk sums are unioned (their keys never overlap).
+    Built from ``station_clock_sums``: the time-of-day kernel is applied once
+    per (station, reading time of day, target time), after the readings are
+    reduced, so a reading costs one or two kernel evaluations however many
+    times of day are requested.
     """
-    n = instants.count() if n_instants is None else n_instants
-    if n <= MAX_BROADCAST_INSTANTS:
-        return station_instant_sums(temperature, instants, variant, h_day, h_hour)
-    chunks = -(-n // (MAX_BROADCAST_INSTANTS // 2))
-    keyed = instants.withColumn("_chunk", F.pmod(F.xxhash64("t_day", "t_clock"), F.lit(chunks)))
-    parts = [station_instant_sums(temperature, keyed.where(F.col("_chunk") == k).drop("_chunk"),
-                                  variant, h_day, h_hour) for k in range(chunks)]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    days = instants.select("t_day").distinct()
+    clocks = station_clock_sums(temperature, days, variant, h_day, n_days)
+    rows = clocks.join(instants, "t_day", "inner")
+    zero = F.lit(0.0)
+    target, reading = F.col("t_clock"), F.col("r_clock")
+    if variant == INTRADAY:
+        hour_gap = F.abs(target - reading) / F.lit(3600.0)
+        later = reading > target
+        earlier_today = reading < target
+        kday_v = (F.coalesce(F.when(later, F.col("a1v")).otherwise(F.col("a0v")), zero)
+                  + F.when(earlier_today, F.coalesce(F.col("vs"), zero)).otherwise(zero))
+        kday_w = (F.coalesce(F.when(later, F.col("a1")).otherwise(F.col("a0")), zero)
+                  + F.when(earlier_today, F.col("ns")).otherwise(F.lit(0)))
+        hist_n = F.col("nb") + F.when(earlier_today, F.col("ns")).otherwise(F.lit(0))
+        hist_v = (F.coalesce(F.col("vb"), zero)
+                  + F.when(earlier_today, F.coalesce(F.col("vs"), zero)).otherwise(zero))
+    else:
+        hour_gap = F.abs(target - reading) / F.lit(60.0)
+        kday_v, kday_w = F.coalesce(F.col("a0v"), zero), F.coalesce(F.col("a0"), zero)
+        hist_n, hist_v = F.col("nb"), F.coalesce(F.col("vb"), zero)
+    k_hour = gaussian(hour_gap, h_hour, variant)
+    return (rows.groupBy("station", "t_day", "t_clock")
+            .agg(F.sum(k_hour * kday_v).alias("p1"), F.sum(k_hour * kday_w).alias("p0"),
+                 F.sum(hist_n).alias("n"), F.sum(hist_v).alias("v"),
+                 F.sum(kday_v + k_hour * hist_v).alias("e1"),
+                 F.sum(kday_w + k_hour * hist_n).alias("e0")))
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -161,7 +196,7 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def forecast(temperature: DataFrame, stations: DataFrame, targets: DataFrame, variant: str,
              bandwidths: Sequence[float] | None = None, id_col: str = "target_id",
-             n_instants: int | None = None, last_day: dt.date | None = None) -> DataFrame:
+             n_days: int | None = None, last_day: dt.date | None = None) -> DataFrame:
     """``id_col``, prediction_sum, prediction_product for every row of ``targets``.
 
     ``targets`` needs ``id_col, lat, lon, day, time``. Requests with a null
@@ -174,7 +209,7 @@ def forecast(temperature: DataFrame, stations: DataFrame, targets: DataFrame, va
         temperature = temperature.where(F.col("date") <= F.lit(last_day))
     located = prepare_targets(targets, variant, id_col)
     instants = located.select("t_day", "t_clock").distinct()
-    sums = paired_sums(temperature, instants, variant, h_day, h_hour, n_instants)
+    sums = station_instant_sums(temperature, instants, variant, h_day, h_hour, n_days)
     placed = require_known(sums.join(station_positions(stations), "station", "left"), "lat")
     per_station = placed.join(located, ["t_day", "t_clock"], "inner")
     k_dist = gaussian(haversine_km("lat", "lon", "t_lat", "t_lon"), h_dist, variant)
@@ -205,7 +240,7 @@ def point_forecast(temperature: DataFrame, stations: DataFrame, lat: float, lon:
     """time, prediction for the target times of one place and day."""
     spark = temperature.sparkSession
     result = forecast(temperature, stations, day_targets(spark, lat, lon, day, times), variant,
-                      bandwidths, id_col="time", n_instants=len(times), last_day=day)
+                      bandwidths, id_col="time", n_days=1, last_day=day)
     column = "prediction_product" if combine == PRODUCT else "prediction_sum"
     return result.select("time", F.col(column).alias("prediction"))
 
@@ -216,9 +251,9 @@ def point_forecast_all(temperature: DataFrame, stations: DataFrame, lat: float,
     spark = temperature.sparkSession
     requests = day_targets(spark, lat, lon, day, times)
     intraday = forecast(temperature, stations, requests, INTRADAY, id_col="time",
-                        n_instants=len(times), last_day=day)
+                        n_days=1, last_day=day)
     day_ahead = forecast(temperature, stations, requests, DAY_AHEAD, id_col="time",
-                         n_instants=len(times), last_day=day)
+                         n_days=1, last_day=day)
     return (intraday.select("time", F.col("prediction_sum").alias("intraday_sum"),
                             F.col("prediction_product").alias("intraday_product"))
             .join(day_ahead.select("time", F.col("prediction_product").alias("day_ahead_product"),
@@ -231,7 +266,7 @@ def station_site_forecasts(temperature: DataFrame, stations: DataFrame, day: dt.
     """Forecast at every catalog station's own position: station, prediction."""
     sites = (station_positions(stations)
              .select("station", "lat", "lon", F.lit(day).alias("day"), F.lit(time).alias("time")))
-    result = forecast(temperature, stations, sites, variant, id_col="station", n_instants=1,
+    result = forecast(temperature, stations, sites, variant, id_col="station", n_days=1,
                       last_day=day)
     column = "prediction_product" if combine == PRODUCT else "prediction_sum"
     return result.select("station", F.col(column).alias("prediction"))
