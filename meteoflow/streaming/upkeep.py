@@ -70,6 +70,18 @@ def read_current(spark: SparkSession, table: str, keys: Sequence[str],
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
 
 
+def compact(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str],
+            output: str) -> DataFrame:
+    """Write the newest version of every key to ``output`` as one plain table.
+
+    Readers of a long-running versioned table scan every micro-batch folder;
+    a compacted copy holds one row per key. The source table is left as it is,
+    so the streaming job keeps running against it.
+    """
+    read_current(spark, table, keys, values).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 def read_appended(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
     """All rows of an append-only versioned table."""
     return spark.read.parquet(table).select(*columns)

@@ -67,3 +67,17 @@ def test_batch_requests_equal_point_forecasts(spark, history, catalog):
     assert rows[1]["prediction_sum"] == pytest.approx(EXPECTED["12:00:00"][0], abs=1e-6)
     assert rows[1]["prediction_product"] == rows[2]["prediction_product"]
     assert rows[3]["prediction_sum"] is None and rows[3]["prediction_product"] is None
+
+
+def test_sampled_history_with_everything_equals_full_history(spark, data_root):
+    from meteoflow.plans import forecast_jobs
+    from .conftest import folder_of
+    from .helpers import same_rows
+    folder = folder_of(data_root, "sf0.001")
+    full = forecast_jobs.forecast_targets_intraday(spark, folder)
+    sampled = forecast_jobs.forecast_sampled_history(spark, folder, fraction=1.0)
+    ok, why = same_rows(sampled.select("target_id", "prediction_sum", "prediction_product").collect(),
+                        full.collect())
+    assert ok, why
+    tenth = forecast_jobs.forecast_sampled_history(spark, folder, fraction=0.1).collect()
+    assert len(tenth) == len(full.collect())

@@ -36,6 +36,9 @@ def test_daily_precipitation_stream(spark, scratch):
     got = upkeep.current_daily_precipitation(spark, table)
     ok, why = same_rows(got.collect(), climate.daily_precipitation(first.unionByName(late)).collect())
     assert ok, why
+    compacted = upkeep.compact(spark, table, ["station", "date"], ["total"], f"{scratch}/compacted")
+    ok, why = same_rows(compacted.collect(), got.collect())
+    assert ok, why
 
 
 def test_yearly_max_and_monthly_count_streams(spark, scratch):
