@@ -39,6 +39,17 @@ def readings_join_area(readings: DataFrame, area_stations: DataFrame) -> DataFra
             .select(*cols, "area"))
 
 
+def readings_in_region(readings: DataFrame, region_stations: DataFrame) -> DataFrame:
+    """Rows whose station is on a bare region list; a repeated id changes nothing."""
+    return readings.join(region_stations.select("station"), "station", "left_semi")
+
+
+def readings_join_region(readings: DataFrame, region_stations: DataFrame) -> DataFrame:
+    """Rows paired with every row of a bare region list; a repeated id repeats rows."""
+    return readings.join(region_stations.select("station"), "station", "inner").select(
+        *readings.columns)
+
+
 def area_monthly_precipitation(precipitation: DataFrame, area_stations: DataFrame,
                                years=PRECIPITATION_YEARS) -> DataFrame:
     """Mean of the members' exact monthly totals over the members that reported.

@@ -171,3 +171,10 @@ def test_nearby_cells_cover_every_close_station(spark):
     checked = df.select(F.struct(*_cell(F.col("lat"), F.col("lon"))).alias("own"),
                         _cells_within(F.col("t_lat"), F.col("t_lon"), 100.0).alias("cells"))
     assert checked.where(~F.array_contains("cells", F.col("own"))).count() == 0
+
+
+def test_bare_region_list_semi_and_inner_join(spark):
+    df = readings(spark, [("1", "2000-05-01", "06:00:00", 10.0), ("2", "2000-05-01", "06:00:00", 5.0)])
+    region = spark.createDataFrame([("1",), ("1",)], "station string")
+    assert areas.readings_in_region(df, region).count() == 1
+    assert areas.readings_join_region(df, region).count() == 2
