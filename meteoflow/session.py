@@ -9,6 +9,7 @@ cluster every executor sees the same storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +40,19 @@ def build_session(master: str = "local[*]", app_name: str = "meteoflow",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a machine-local fallback would break as soon as
-    an executor is lost on a real cluster.
+    On a cluster the setting is required: a machine-local folder would break
+    as soon as an executor is lost. A local session (one machine, where every
+    task sees the same disk) without the setting gets a new temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep progress or "
-                           "intermediate tables need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep progress or "
+                               "intermediate tables need a shared folder")
+        configured = tempfile.mkdtemp(prefix="meteoflow-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
