@@ -52,8 +52,10 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep progress or "
                                "intermediate tables need a shared folder")
         configured = tempfile.mkdtemp(prefix="meteoflow-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+        spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
