@@ -307,14 +307,19 @@ def day_weights_intraday(temperature: DataFrame, day: dt.date, h: float = 3.0,
 
 def hour_weights(temperature: DataFrame, day: dt.date, h: float = 2.0,
                  times: Sequence[str] = TARGET_TIMES) -> DataFrame:
-    """Day-ahead time-of-day weight per (target_time, time) of the history."""
-    spark = temperature.sparkSession
+    """Day-ahead time-of-day weight per (target_time, time) of the history.
+
+    Each distinct history time is expanded by the fixed list of target times
+    (a literal array), so no join is needed.
+    """
     history = (temperature.where(F.col("value").isNotNull() & (F.col("date") < F.lit(day)))
                .select("time").distinct())
-    targets = _time_targets(spark, day, times, DAY_AHEAD)
-    gap = F.abs(F.col("t_clock") - minute_of_day(F.col("time"))) / F.lit(60.0)
-    return (history.crossJoin(F.broadcast(targets))
-            .select("target_time", "time", gap.alias("hour_gap"))
+    targets = F.array(*[F.struct(F.lit(t).alias("target_time"),
+                                 target_clock(F.lit(t), DAY_AHEAD).alias("t_clock"))
+                        for t in times])
+    gap = F.abs(F.col("t.t_clock") - minute_of_day(F.col("time"))) / F.lit(60.0)
+    return (history.select("time", F.explode(targets).alias("t"))
+            .select(F.col("t.target_time").alias("target_time"), "time", gap.alias("hour_gap"))
             .withColumn("weight", gaussian(F.col("hour_gap"), h, DAY_AHEAD)))
 
 
