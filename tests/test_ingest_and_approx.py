@@ -72,3 +72,27 @@ def test_approximate_quantiles_rank_bounds(spark, data_root):
         for p, qq in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
             assert r[f"r_{p}"] <= qq * r["n"] + 0.01 * r["n"]
             assert r[f"s_{p}"] >= qq * r["n"] - 0.01 * r["n"]
+
+
+def test_ingest_appends_valid_rows_and_quarantines_the_rest(spark, data_root, scratch):
+    folder = folder_of(data_root, "sf0.01")
+    valid = ingest_jobs.ingest_temperature_files(spark, folder, readings_table=f"{scratch}/readings",
+                                                 quarantine=f"{scratch}/quarantine")
+    table = spark.read.parquet(f"{scratch}/readings")
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    lines = tables.delivered_lines(spark, folder).where(
+        F.col("file_name").startswith("incoming/temperature/"))
+    assert table.count() == valid.count()
+    assert table.count() + bad.count() == lines.count()
+    assert set(table.columns) == {"station", "date", "time", "value", "quality", "received_at"}
+
+
+def test_catalog_check_writes_then_fails_on_conflict(spark, data_root, scratch):
+    from meteoflow.plans import geo_jobs
+    with pytest.raises(Exception, match="conflicting positions"):
+        geo_jobs.station_catalog_check(spark, folder_of(data_root, "odd"), output=f"{scratch}/check")
+    written = spark.read.parquet(f"{scratch}/check")
+    assert written.where("status = 'conflict'").count() >= 1
+    ok = geo_jobs.station_catalog_check(spark, folder_of(data_root, "sf0.001"),
+                                        output=f"{scratch}/check_ok")
+    assert ok.where("status = 'conflict'").count() == 0
