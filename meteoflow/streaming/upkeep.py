@@ -192,14 +192,16 @@ def current_area_monthly_precipitation(spark: SparkSession, table: str) -> DataF
 # -- ingestion and request answering ----------------------------------------------------------
 
 def ingest_writer(table: str):
-    """Split each micro-batch of delivered lines into readings and quarantine."""
+    """Split each micro-batch of delivered lines into readings and quarantine,
+    one folder per kind (``part=readings/kind=temperature`` and so on)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = delivered.classify_lines(batch).where(
             F.col("kind").isin(*delivered.READING_KINDS))
         rows = classified.select(
             F.when(F.col("valid"), F.lit("readings")).otherwise(F.lit("quarantine")).alias("part"),
             "kind", "file_name", "line_no", *delivered.READING_COLUMNS, "line")
-        rows.write.mode("overwrite").partitionBy("part").parquet(f"{table}/{BATCH}={batch_id}")
+        (rows.write.mode("overwrite").partitionBy("part", "kind")
+         .parquet(f"{table}/{BATCH}={batch_id}"))
     return write
 
 
