@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import in_years, with_calendar
 from ..functions.exact import exact_sum, to_double
-from .climate import EXERCISE_YEARS, PRECIPITATION_YEARS
+from .climate import SUMMARY_YEARS, PRECIPITATION_YEARS
 
 
 def membership(area_stations: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def region_monthly_precipitation(precipitation: DataFrame, region_stations: Data
 
 
 def area_yearly_extremes(temperature: DataFrame, area_stations: DataFrame,
-                         years=EXERCISE_YEARS) -> DataFrame:
+                         years=SUMMARY_YEARS) -> DataFrame:
     """Yearly maximum, minimum and number of reporting members per area."""
     rows = temperature.where(F.col("value").isNotNull() & in_years("date", years))
     per_station = (rows.select("station", F.year("date").alias("year"), "value")

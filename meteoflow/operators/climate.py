@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import in_years, with_calendar
 from ..functions.exact import as_exact, exact_sum, to_double
 
-EXERCISE_YEARS = (1950, 2014)
+SUMMARY_YEARS = (1950, 2014)
 MIDRANGE_YEARS = (1960, 2014)
 PRECIPITATION_YEARS = (1993, 2016)
 WARM_THRESHOLD = 10.0
@@ -35,19 +35,19 @@ def _valued(readings: DataFrame, years: tuple[int, int] | None = None) -> DataFr
     return rows
 
 
-def yearly_max(temperature: DataFrame, years=EXERCISE_YEARS) -> DataFrame:
+def yearly_max(temperature: DataFrame, years=SUMMARY_YEARS) -> DataFrame:
     """Highest reading of each year: year, max_value."""
     return (with_calendar(_valued(temperature, years).select("date", "value"))
             .groupBy("year").agg(F.max("value").alias("max_value")))
 
 
-def yearly_min(temperature: DataFrame, years=EXERCISE_YEARS) -> DataFrame:
+def yearly_min(temperature: DataFrame, years=SUMMARY_YEARS) -> DataFrame:
     """Lowest reading of each year: year, min_value."""
     return (with_calendar(_valued(temperature, years).select("date", "value"))
             .groupBy("year").agg(F.min("value").alias("min_value")))
 
 
-def yearly_max_with_station(temperature: DataFrame, years=EXERCISE_YEARS) -> DataFrame:
+def yearly_max_with_station(temperature: DataFrame, years=SUMMARY_YEARS) -> DataFrame:
     """Highest reading of each year and the station that read it.
 
     Ties go to the station that is smallest as text: the arg-max is the minimum
@@ -60,13 +60,13 @@ def yearly_max_with_station(temperature: DataFrame, years=EXERCISE_YEARS) -> Dat
             .select("year", F.col("best.station").alias("station"), "max_value"))
 
 
-def station_yearly_max(temperature: DataFrame, years=EXERCISE_YEARS) -> DataFrame:
+def station_yearly_max(temperature: DataFrame, years=SUMMARY_YEARS) -> DataFrame:
     """Highest reading per year and station."""
     return (with_calendar(_valued(temperature, years).select("station", "date", "value"))
             .groupBy("year", "station").agg(F.max("value").alias("max_value")))
 
 
-def station_yearly_min(temperature: DataFrame, years=EXERCISE_YEARS) -> DataFrame:
+def station_yearly_min(temperature: DataFrame, years=SUMMARY_YEARS) -> DataFrame:
     """Lowest reading per year and station."""
     return (with_calendar(_valued(temperature, years).select("station", "date", "value"))
             .groupBy("year", "station").agg(F.min("value").alias("min_value")))
@@ -101,7 +101,7 @@ def monthly_reading_mean(temperature: DataFrame, years=MIDRANGE_YEARS) -> DataFr
 
 
 def monthly_count_above(temperature: DataFrame, threshold=WARM_THRESHOLD,
-                        years=EXERCISE_YEARS) -> DataFrame:
+                        years=SUMMARY_YEARS) -> DataFrame:
     """Readings strictly above the threshold per month; months with none are absent."""
     rows = with_calendar(_valued(temperature, years)
                          .where(F.col("value") > F.lit(threshold)).select("date"))
@@ -109,7 +109,7 @@ def monthly_count_above(temperature: DataFrame, threshold=WARM_THRESHOLD,
 
 
 def monthly_stations_above(temperature: DataFrame, threshold=WARM_THRESHOLD,
-                           years=EXERCISE_YEARS) -> DataFrame:
+                           years=SUMMARY_YEARS) -> DataFrame:
     """Exact number of distinct stations with a reading above the threshold, per month."""
     rows = with_calendar(_valued(temperature, years)
                          .where(F.col("value") > F.lit(threshold)).select("station", "date"))
@@ -117,7 +117,7 @@ def monthly_stations_above(temperature: DataFrame, threshold=WARM_THRESHOLD,
 
 
 def monthly_stations_above_approx(temperature: DataFrame, threshold=WARM_THRESHOLD,
-                                  years=EXERCISE_YEARS, rsd: float = 0.01) -> DataFrame:
+                                  years=SUMMARY_YEARS, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct warm stations per month.
 
     A fixed-size sketch per month replaces the exact distinct set, so memory no
@@ -131,7 +131,7 @@ def monthly_stations_above_approx(temperature: DataFrame, threshold=WARM_THRESHO
             .agg(F.greatest(estimate, F.lit(1)).cast("bigint").alias("n_stations")))
 
 
-def monthly_temperature_quantiles(temperature: DataFrame, years=EXERCISE_YEARS,
+def monthly_temperature_quantiles(temperature: DataFrame, years=SUMMARY_YEARS,
                                   accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles per month.
 
@@ -213,7 +213,7 @@ def station_year_summary(temperature: DataFrame, threshold=WARM_THRESHOLD) -> Da
 
 
 def monthly_overview(temperature: DataFrame, threshold=WARM_THRESHOLD,
-                     years=EXERCISE_YEARS) -> DataFrame:
+                     years=SUMMARY_YEARS) -> DataFrame:
     """Extremes, mean, warm readings and warm stations per month.
 
     Aggregates per station-month first; the month row then merges those rows,

@@ -34,7 +34,7 @@ GROUP BY 1
 
 
 def yearly_max_temperature(spark: SparkSession, folder: str, output: str | None = None,
-                           years=climate.EXERCISE_YEARS) -> DataFrame:
+                           years=climate.SUMMARY_YEARS) -> DataFrame:
     """Highest temperature of each year, saved hottest year first."""
     result = climate.yearly_max(tables.temperature(spark, folder), years)
     return _save(result, output, [F.desc("max_value"), "year"])
@@ -49,7 +49,7 @@ GROUP BY 1
 
 
 def yearly_min_temperature(spark: SparkSession, folder: str, output: str | None = None,
-                           years=climate.EXERCISE_YEARS) -> DataFrame:
+                           years=climate.SUMMARY_YEARS) -> DataFrame:
     """Lowest temperature of each year."""
     result = climate.yearly_min(tables.temperature(spark, folder), years)
     return _save(result, output, [F.desc("min_value"), "year"])
@@ -67,7 +67,7 @@ GROUP BY m.year, m.max_value
 
 
 def yearly_max_with_station(spark: SparkSession, folder: str, output: str | None = None,
-                            years=climate.EXERCISE_YEARS) -> DataFrame:
+                            years=climate.SUMMARY_YEARS) -> DataFrame:
     """Highest temperature of each year and the station that read it."""
     result = climate.yearly_max_with_station(tables.temperature(spark, folder), years)
     return _save(result, output, [F.desc("max_value"), "year"])
@@ -82,7 +82,7 @@ GROUP BY 1, 2
 
 
 def station_yearly_max(spark: SparkSession, folder: str, output: str | None = None,
-                       years=climate.EXERCISE_YEARS) -> DataFrame:
+                       years=climate.SUMMARY_YEARS) -> DataFrame:
     """Highest temperature per year and station."""
     result = climate.station_yearly_max(tables.temperature(spark, folder), years)
     return _save(result, output, [F.desc("max_value"), "year", "station"])
@@ -97,7 +97,7 @@ GROUP BY 1, 2
 
 
 def station_yearly_min(spark: SparkSession, folder: str, output: str | None = None,
-                       years=climate.EXERCISE_YEARS) -> DataFrame:
+                       years=climate.SUMMARY_YEARS) -> DataFrame:
     """Lowest temperature per year and station."""
     result = climate.station_yearly_min(tables.temperature(spark, folder), years)
     return _save(result, output, [F.desc("min_value"), "year", "station"])
@@ -165,7 +165,7 @@ GROUP BY 1, 2
 
 def monthly_count_above(spark: SparkSession, folder: str, output: str | None = None,
                         threshold=climate.WARM_THRESHOLD,
-                        years=climate.EXERCISE_YEARS) -> DataFrame:
+                        years=climate.SUMMARY_YEARS) -> DataFrame:
     """Readings above 10 degrees per month."""
     result = climate.monthly_count_above(tables.temperature(spark, folder), threshold, years)
     return _save(result, output, [F.desc("n_readings"), "year", "month"])
@@ -182,7 +182,7 @@ GROUP BY 1, 2
 
 def monthly_stations_above(spark: SparkSession, folder: str, output: str | None = None,
                            threshold=climate.WARM_THRESHOLD,
-                           years=climate.EXERCISE_YEARS) -> DataFrame:
+                           years=climate.SUMMARY_YEARS) -> DataFrame:
     """Distinct stations reading above 10 degrees per month."""
     result = climate.monthly_stations_above(tables.temperature(spark, folder), threshold, years)
     return _save(result, output, [F.desc("n_stations"), "year", "month"])
@@ -190,14 +190,14 @@ def monthly_stations_above(spark: SparkSession, folder: str, output: str | None
 
 def monthly_stations_above_approx(spark: SparkSession, folder: str,
                                   threshold=climate.WARM_THRESHOLD,
-                                  years=climate.EXERCISE_YEARS) -> DataFrame:
+                                  years=climate.SUMMARY_YEARS) -> DataFrame:
     """Sketch-based estimate of the distinct warm stations per month."""
     return climate.monthly_stations_above_approx(tables.temperature(spark, folder),
                                                  threshold, years)
 
 
 def monthly_temperature_quantiles_approx(spark: SparkSession, folder: str,
-                                         years=climate.EXERCISE_YEARS) -> DataFrame:
+                                         years=climate.SUMMARY_YEARS) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile per month."""
     return climate.monthly_temperature_quantiles(tables.temperature(spark, folder), years)
 
@@ -344,7 +344,7 @@ GROUP BY 1, 2
 
 
 def area_yearly_extremes(spark: SparkSession, folder: str,
-                         years=climate.EXERCISE_YEARS) -> DataFrame:
+                         years=climate.SUMMARY_YEARS) -> DataFrame:
     """Yearly extremes of each area's member stations."""
     return areas.area_yearly_extremes(tables.temperature(spark, folder),
                                       tables.area_stations(spark, folder), years)

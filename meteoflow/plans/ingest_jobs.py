@@ -154,7 +154,7 @@ GROUP BY 1
 
 def yearly_max_from_files(spark: SparkSession, folder: str, output: str | None = None,
                           quarantine: str | None = None,
-                          years=climate.EXERCISE_YEARS) -> DataFrame:
+                          years=climate.SUMMARY_YEARS) -> DataFrame:
     """Yearly maximum temperature straight from the delivered files."""
     lines = tables.delivered_lines(spark, folder)
     readings = delivered.parse_readings(lines, "temperature")

@@ -29,7 +29,7 @@ from ..functions.exact import exact_sum, to_double
 from ..functions.kernels import INTRADAY
 from ..operators import forecast
 from ..operators.areas import membership
-from ..operators.climate import EXERCISE_YEARS, PRECIPITATION_YEARS, WARM_THRESHOLD
+from ..operators.climate import SUMMARY_YEARS, PRECIPITATION_YEARS, WARM_THRESHOLD
 from ..sources import delivered
 from ..sources.tables import DELIVERED_LINES_SCHEMA, FORECAST_TARGETS_SCHEMA, READINGS_SCHEMA
 
@@ -121,7 +121,7 @@ def current_daily_precipitation(spark: SparkSession, table: str) -> DataFrame:
     return read_current(spark, table, ["station", "date"], ["total"])
 
 
-def yearly_max_updates(readings: DataFrame, years=EXERCISE_YEARS) -> DataFrame:
+def yearly_max_updates(readings: DataFrame, years=SUMMARY_YEARS) -> DataFrame:
     return (readings.where(F.col("value").isNotNull() & in_years("date", years))
             .groupBy(F.year("date").alias("year")).agg(F.max("value").alias("max_value")))
 
@@ -140,7 +140,7 @@ def current_yearly_max_temperature(spark: SparkSession, table: str) -> DataFrame
 
 
 def monthly_count_above_updates(readings: DataFrame, threshold=WARM_THRESHOLD,
-                                years=EXERCISE_YEARS) -> DataFrame:
+                                years=SUMMARY_YEARS) -> DataFrame:
     return (readings.where((F.col("value") > F.lit(threshold)) & in_years("date", years))
             .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_readings")))
