@@ -58,3 +58,20 @@ def test_row_helpers(spark):
     assert R.with_year_month(df).select("year_month").distinct().count() == 2
     text.register_views(spark, made_up_readings=df)
     assert spark.sql("SELECT count(*) AS n FROM made_up_readings").collect()[0]["n"] == 4
+
+
+def test_saved_forms_of_the_jobs(spark, data_root, scratch):
+    from meteoflow.plans import climate_jobs, forecast_jobs
+    from .conftest import folder_of
+    folder = folder_of(data_root, "sf0.001")
+    result = climate_jobs.yearly_max_temperature(spark, folder, output=f"{scratch}/yearly")
+    lines = [r.value for r in spark.read.text(f"{scratch}/yearly").collect()]
+    expected = sorted(((r.max_value, r.year) for r in result.collect()), key=lambda t: (-t[0], t[1]))
+    assert lines == [f"{y};{m}" for m, y in expected]
+    forecast_jobs.forecast_day_ahead_product(spark, folder, output=f"{scratch}/line")
+    one = [r.value for r in spark.read.text(f"{scratch}/line").collect()]
+    assert len(one) == 1 and len(one[0].split(";")) == 11
+    by_time = {r.time: r.prediction for r in forecast_jobs.forecast_day_ahead_product(spark, folder)
+               .collect()}
+    first = one[0].split(";")[0]
+    assert (first == "" and by_time["24:00:00"] is None) or float(first) == by_time["24:00:00"]
