@@ -11,20 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def text_field(col: Column, dtype: T.DataType) -> Column:
-    """A column as text; doubles keep Spark's shortest round-trip form."""
+def text_field(col: Column) -> Column:
+    """A column as text (doubles keep Spark's shortest round-trip form); null is empty."""
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
 def to_lines(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One ``line`` per row: the fields joined by ';'."""
     names = list(columns or df.columns)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fields = [text_field(F.col(n), types[n]) for n in names]
-    return df.select(F.concat_ws(";", *fields).alias("line"))
+    return df.select(F.concat_ws(";", *[text_field(F.col(n)) for n in names]).alias("line"))
 
 
 def save_text(df: DataFrame, path: str, order_by: Sequence[Column | str] = (),
