@@ -60,3 +60,42 @@ def test_random_lines_follow_the_rules(spark):
         if expected is not None:
             assert (row["station"], row["date"], row["time"], row["value"], row["quality"]) \
                 == expected, line
+
+
+COORDS = ["58.1", " 14.2 ", "-45.5", "90", "90.0001", "-180", "180.5", "58,1", "", "abc", "+1.5"]
+
+
+def python_station_rule(line):
+    if line.endswith("\r"):
+        line = line[:-1]
+    fields = line.split(";")
+    if len(fields) < 5 or not re.fullmatch(r"[0-9]+", fields[0]):
+        return None
+    lat_text, lon_text = fields[3].strip(" "), fields[4].strip(" ")
+    numeral = r"[+-]?[0-9]+(\.[0-9]+)?"
+    if not (re.fullmatch(numeral, lat_text) and re.fullmatch(numeral, lon_text)):
+        return None
+    lat, lon = float(lat_text), float(lon_text)
+    if not (-90 <= lat <= 90 and -180 <= lon <= 180):
+        return None
+    return (fields[0], lat, lon)
+
+
+def test_random_station_lines_follow_the_rules(spark):
+    rnd = random.Random(5)
+    lines = []
+    for _ in range(400):
+        fields = [rnd.choice(STATIONS), "Made-up name", "2.0", rnd.choice(COORDS), rnd.choice(COORDS)]
+        fields += ["extra"] * rnd.choice([0, 0, 1, 3])
+        n = rnd.choice([len(fields), len(fields), 4])
+        lines.append(";".join(fields[:n]))
+    df = spark.createDataFrame([(i, "incoming/stations/d/s.csv", i, line)
+                                for i, line in enumerate(lines)],
+                               "line_id long, file_name string, line_no int, line string")
+    got = {r["line_no"]: r for r in delivered.classify_lines(df).collect()}
+    for i, line in enumerate(lines):
+        expected = python_station_rule(line)
+        row = got[i]
+        assert row["valid"] == (expected is not None), line
+        if expected is not None:
+            assert (row["station"], row["lat"], row["lon"]) == expected, line
