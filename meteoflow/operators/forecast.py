@@ -164,6 +164,12 @@ def station_instant_sums(temperature: DataFrame, instants: DataFrame, variant: s
     """
     days = instants.select("t_day").distinct()
     clocks = station_clock_sums(temperature, days, variant, h_day, n_days)
+    return instant_sums_from_clocks(clocks, instants, variant, h_hour)
+
+
+def instant_sums_from_clocks(clocks: DataFrame, instants: DataFrame, variant: str,
+                             h_hour: float) -> DataFrame:
+    """Apply the time-of-day kernel to per-(station, day, reading time) sums."""
     rows = clocks.join(instants, "t_day", "inner")
     zero = F.lit(0.0)
     target, reading = F.col("t_clock"), F.col("r_clock")
@@ -210,6 +216,13 @@ def forecast(temperature: DataFrame, stations: DataFrame, targets: DataFrame, va
     located = prepare_targets(targets, variant, id_col)
     instants = located.select("t_day", "t_clock").distinct()
     sums = station_instant_sums(temperature, instants, variant, h_day, h_hour, n_days)
+    return predict_from_sums(sums, stations, targets, located, variant, h_dist, id_col)
+
+
+def predict_from_sums(sums: DataFrame, stations: DataFrame, targets: DataFrame,
+                      located: DataFrame, variant: str, h_dist: float,
+                      id_col: str) -> DataFrame:
+    """Apply the distance kernel per (request, station) and divide."""
     placed = require_known(sums.join(station_positions(stations), "station", "left"), "lat")
     per_station = placed.join(located, ["t_day", "t_clock"], "inner")
     k_dist = gaussian(haversine_km("lat", "lon", "t_lat", "t_lon"), h_dist, variant)
@@ -247,17 +260,80 @@ def point_forecast(temperature: DataFrame, stations: DataFrame, lat: float, lon:
 
 def point_forecast_all(temperature: DataFrame, stations: DataFrame, lat: float, lon: float,
                        day: dt.date, times: Sequence[str] = TARGET_TIMES) -> DataFrame:
-    """The four variant × combination forecasts side by side, one row per time."""
+    """The four variant × combination forecasts side by side, one row per time.
+
+    One scan and one reduction of the readings serve both variants: readings
+    are reduced per (station, second of day) with the seasonal weights of both
+    variants, each target time carries its clock in both units (seconds for
+    intraday, minutes for day-ahead), and a single aggregate per target time
+    gives all four forecasts.
+    """
     spark = temperature.sparkSession
-    requests = day_targets(spark, lat, lon, day, times)
-    intraday = forecast(temperature, stations, requests, INTRADAY, id_col="time",
-                        n_days=1, last_day=day)
-    day_ahead = forecast(temperature, stations, requests, DAY_AHEAD, id_col="time",
-                         n_days=1, last_day=day)
-    return (intraday.select("time", F.col("prediction_sum").alias("intraday_sum"),
-                            F.col("prediction_product").alias("intraday_product"))
-            .join(day_ahead.select("time", F.col("prediction_product").alias("day_ahead_product"),
-                                   F.col("prediction_sum").alias("day_ahead_sum")), "time"))
+    (h_dist_i, h_day_i, h_hour_i), (h_dist_d, h_day_d, h_hour_d) = (BANDWIDTHS[INTRADAY],
+                                                                    BANDWIDTHS[DAY_AHEAD])
+    t_day = day_number(F.lit(day))
+    readings = (temperature.where(F.col("value").isNotNull() & (F.col("date") <= F.lit(day)))
+                .select("station", (t_day - day_number("date")).cast("long").alias("d"),
+                        second_of_day(F.col("time")).alias("r_sec"), "value"))
+    d, v = F.col("d"), F.col("value")
+    before = d > 0
+    k0 = gaussian(intraday_day_gap(d), h_day_i, INTRADAY)
+    k1 = gaussian(intraday_day_gap(d - 1), h_day_i, INTRADAY)
+    kd = gaussian(day_ahead_day_gap(d), h_day_d, DAY_AHEAD)
+    clocks = (readings.groupBy("station", "r_sec")
+              .agg(F.sum(F.when(before, k0 * v)).alias("a0v"), F.sum(F.when(before, k0)).alias("a0"),
+                   F.sum(F.when(before, k1 * v)).alias("a1v"), F.sum(F.when(before, k1)).alias("a1"),
+                   F.count(F.when(before, True)).alias("nb"), F.sum(F.when(before, v)).alias("vb"),
+                   F.count(F.when(~before, True)).alias("ns"), F.sum(F.when(~before, v)).alias("vs"),
+                   F.sum(F.when(before, kd * v)).alias("dv"), F.sum(F.when(before, kd)).alias("dw")))
+    targets = literal_rows(spark, ["time"], [(t,) for t in times], ["string"])
+    # Each reduced row is expanded by the fixed list of target times (a literal array).
+    clocks_of_times = F.array(*[F.struct(F.lit(t).alias("time"),
+                                         target_clock(F.lit(t), INTRADAY).alias("t_sec"),
+                                         target_clock(F.lit(t), DAY_AHEAD).alias("t_min"))
+                                for t in times])
+    rows = (clocks.select("*", F.explode(clocks_of_times).alias("target"))
+            .select("*", "target.time", "target.t_sec", "target.t_min").drop("target"))
+    zero = F.lit(0.0)
+    r_sec, r_min = F.col("r_sec"), F.floor(F.col("r_sec") / 60)
+    later, earlier_today = r_sec > F.col("t_sec"), r_sec < F.col("t_sec")
+    kday_v = (F.coalesce(F.when(later, F.col("a1v")).otherwise(F.col("a0v")), zero)
+              + F.when(earlier_today, F.coalesce(F.col("vs"), zero)).otherwise(zero))
+    kday_w = (F.coalesce(F.when(later, F.col("a1")).otherwise(F.col("a0")), zero)
+              + F.when(earlier_today, F.col("ns")).otherwise(F.lit(0)))
+    hist_n = F.col("nb") + F.when(earlier_today, F.col("ns")).otherwise(F.lit(0))
+    hist_v = (F.coalesce(F.col("vb"), zero)
+              + F.when(earlier_today, F.coalesce(F.col("vs"), zero)).otherwise(zero))
+    kh_i = gaussian(F.abs(F.col("t_sec") - r_sec) / F.lit(3600.0), h_hour_i, INTRADAY)
+    kh_d = gaussian(F.abs(F.col("t_min") - r_min) / F.lit(60.0), h_hour_d, DAY_AHEAD)
+    dv, dw = F.coalesce(F.col("dv"), zero), F.coalesce(F.col("dw"), zero)
+    vb = F.coalesce(F.col("vb"), zero)
+    per_station = (rows.groupBy("station", "time")
+                   .agg(F.sum(kh_i * kday_v).alias("p1i"), F.sum(kh_i * kday_w).alias("p0i"),
+                        F.sum(hist_n).alias("ni"), F.sum(hist_v).alias("vi"),
+                        F.sum(kday_v + kh_i * hist_v).alias("e1i"),
+                        F.sum(kday_w + kh_i * hist_n).alias("e0i"),
+                        F.sum(kh_d * dv).alias("p1d"), F.sum(kh_d * dw).alias("p0d"),
+                        F.sum("nb").alias("nd"), F.sum(vb).alias("vd"),
+                        F.sum(dv + kh_d * vb).alias("e1d"), F.sum(dw + kh_d * F.col("nb")).alias("e0d")))
+    placed = require_known(per_station.join(station_positions(stations), "station", "left"), "lat")
+    km = haversine_km("lat", "lon", float(lat), float(lon))
+    kdi, kdd = gaussian(km, h_dist_i, INTRADAY), gaussian(km, h_dist_d, DAY_AHEAD)
+    totals = (placed.withColumns({"kdi": kdi, "kdd": kdd}).groupBy("time")
+              .agg(F.sum(F.col("kdi") * F.col("vi") + F.col("e1i")).alias("sn_i"),
+                   F.sum(F.col("kdi") * F.col("ni") + F.col("e0i")).alias("sd_i"),
+                   F.sum(F.col("kdi") * F.col("p1i")).alias("pn_i"),
+                   F.sum(F.col("kdi") * F.col("p0i")).alias("pd_i"),
+                   F.sum(F.col("kdd") * F.col("p1d")).alias("pn_d"),
+                   F.sum(F.col("kdd") * F.col("p0d")).alias("pd_d"),
+                   F.sum(F.col("kdd") * F.col("vd") + F.col("e1d")).alias("sn_d"),
+                   F.sum(F.col("kdd") * F.col("nd") + F.col("e0d")).alias("sd_d")))
+    predictions = totals.select(
+        "time", _ratio(F.col("sn_i"), F.col("sd_i")).alias("intraday_sum"),
+        _ratio(F.col("pn_i"), F.col("pd_i")).alias("intraday_product"),
+        _ratio(F.col("pn_d"), F.col("pd_d")).alias("day_ahead_product"),
+        _ratio(F.col("sn_d"), F.col("sd_d")).alias("day_ahead_sum"))
+    return targets.select("time").join(predictions, "time", "left")
 
 
 def station_site_forecasts(temperature: DataFrame, stations: DataFrame, day: dt.date,

@@ -53,3 +53,11 @@ def test_no_python_evaluation_and_no_products(spark, data_root, module, job):
     plan = plan_text(getattr(module, job)(spark, folder_of(data_root, "sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "CartesianProduct" not in plan
+
+
+def test_all_four_forecasts_scan_the_readings_once(spark, data_root):
+    """Both variants are built on one reduction of the readings."""
+    df = forecast_jobs.forecast_all_variants(spark, folder_of(data_root, "sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet [^\n]*temperature_readings", final)) == 1
