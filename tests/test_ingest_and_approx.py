@@ -96,3 +96,30 @@ def test_catalog_check_writes_then_fails_on_conflict(spark, data_root, scratch):
     ok = geo_jobs.station_catalog_check(spark, folder_of(data_root, "sf0.001"),
                                         output=f"{scratch}/check_ok")
     assert ok.where("status = 'conflict'").count() == 0
+
+
+def test_regional_mean_from_made_up_files(spark):
+    from meteoflow.operators import areas
+    # Made-up delivered files: two precipitation files (one a retry) and an area list.
+    rows = [
+        ("incoming/precipitation/d/a.csv", 1, "1;2000-05-01;06:00:00;10.0;G"),
+        ("incoming/precipitation/d/a.csv", 2, "2;2000-05-03;06:00:00;30.0;G"),
+        ("incoming/precipitation/d/a.csv", 3, "3;2000-05-03;06:00:00;99.0;G"),
+        ("incoming/precipitation/d/a.csv", 4, "1;2000-05-02;06:00:00;n/a;G"),
+        ("incoming/precipitation/d/a-retry.csv", 1, "1;2000-05-01;06:00:00;10.0;G"),
+        ("incoming/areas/d/r.csv", 1, "1;Made-up place"),
+        ("incoming/areas/d/r.csv", 2, "2"),
+        ("incoming/areas/d/r.csv", 3, "2"),
+        ("incoming/areas/d/r.csv", 4, "x2"),
+    ]
+    df = spark.createDataFrame([(i, f, n, line) for i, (f, n, line) in enumerate(rows)],
+                               "line_id long, file_name string, line_no int, line string")
+    readings = delivered.parse_readings(df, "precipitation")
+    region = delivered.parse_area_members(df)
+    got = areas.region_monthly_precipitation(readings, region).collect()
+    # Station 1: 10 + 10 (the retried file counts again); station 2: 30; station 3 is not listed.
+    assert [(r.year, r.month, r.mean_total) for r in got] == [(2000, 5, 25.0)]
+    report = {r.file_name: (r.n_valid, r.n_rejected) for r in delivered.quarantine_report(df).collect()}
+    assert report == {"incoming/precipitation/d/a.csv": (3, 1),
+                      "incoming/precipitation/d/a-retry.csv": (1, 0),
+                      "incoming/areas/d/r.csv": (3, 1)}
