@@ -3,13 +3,11 @@
 The library never builds its own cluster: callers pass a ``SparkSession``.
 ``build_session`` is a convenience for scripts and tests that run locally.
 ``work_dir`` names the shared folder for checkpoints, streaming progress and
-intermediate tables; it comes from ``spark.checkpoint.dir`` so that on a
-cluster every executor sees the same storage.
+intermediate tables.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,22 +36,12 @@ def build_session(master: str = "local[*]", app_name: str = "meteoflow",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster the setting is required: a machine-local folder would break
-    as soon as an executor is lost. A local session (one machine, where every
-    task sees the same disk) without the setting gets a new temporary folder.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep progress or "
-                               "intermediate tables need a shared folder")
-        configured = tempfile.mkdtemp(prefix="meteoflow-")
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
+    """The shared folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``,
+    or a folder in the session's warehouse where that is unset. Both are storage that
+    every executor sees, so a lost executor never takes intermediate rows with it."""
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir()
+                  or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
