@@ -1,7 +1,7 @@
 """Connected components of a table of links, by alternating star contractions.
 
 Each step re-hangs links onto smaller nodes until every component is a star around its
-smallest node. The links stay distributed; each step reads the last one's checkpoint.
+smallest node. The links stay distributed; each step reads what the last one wrote.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import materialize
 
 
 def _rehang(links: DataFrame, small: bool) -> DataFrame:
@@ -21,6 +21,9 @@ def _rehang(links: DataFrame, small: bool) -> DataFrame:
         ways = (links.select(F.col("a").alias("u"), F.col("b").alias("v"))
                 .unionAll(links.select(F.col("b").alias("u"), F.col("a").alias("v"))))
     lowest = ways.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    # Written first, so that the join is one of plain shuffles, in which Spark can split the
+    # many links of a hot node.
+    lowest = materialize(lowest, "components")
     hung = ways.join(lowest, "u")
     if small:
         hung = (hung.select(F.col("v").alias("a"), F.col("low").alias("b"))
@@ -33,11 +36,10 @@ def _rehang(links: DataFrame, small: bool) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); root is the smallest node that
     links lead to. Repeated links and links from a node to itself change nothing."""
-    work_dir(links.sparkSession)
-    links = links.where("a != b").distinct().checkpoint()
+    links = materialize(links.where("a != b").distinct(), "components")
     seen = None
     while True:
-        links = _rehang(_rehang(links, small=False), small=True).checkpoint()
+        links = materialize(_rehang(_rehang(links, small=False), small=True), "components")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             break

@@ -179,7 +179,9 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     held = banded.select("node", F.explode("keys").alias("key"))
     buckets = (held.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where("leader < last").select("key", "leader"))
-    members = materialize(held.join(buckets, "key"), "near-duplicate-buckets")
+    # Grouped tables are written before they meet their own rows again: a join of two plain
+    # shuffles is one in which Spark can split a hot key over many tasks.
+    members = materialize(held.join(materialize(buckets, "near-duplicate-leaders"), "key"), "near-duplicate-buckets")
     texts = materialize(docs.select(node, words).join(members.select("node").distinct(), "node", "left_semi")
                         .groupBy("node").agg(F.first("words").alias("words")), "near-duplicate-texts")
 
@@ -200,5 +202,5 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     rows = docs.select(F.col(id_col).alias("doc_id"), node).join(roots, "node", "left").select(
         "doc_id", F.coalesce("root", "node").alias("root"))
     firsts = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(firsts, "root").select(
+    return rows.join(materialize(firsts, "near-duplicate-classes"), "root").select(
         "doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("is_first"))
