@@ -5,8 +5,8 @@ document contributes a key once; keys are hashed and counted, and a line whose k
 the threshold stays only in the document with the smallest id.
 
 Only 16-byte hashes travel for the count. A line found in a third of all documents costs
-one partial row per task there, and the join that marks its documents has the counted keys
-on one side, so that Spark can split the hot key.
+one partial row per task there. The counted keys are written before they meet the documents'
+keys again, which leaves a join of plain shuffles, in which Spark can split the hot key.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .common import BLANKS, ascii_lower, body
 
 
@@ -46,6 +47,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_documents: int =
                    F.count("*").alias("n"))
               .where((F.col("n") >= min_documents) & (F.col("keeper") < F.col("last")))
               .select("key", "keeper"))
+    shared = materialize(shared, "shared-lines")
     drops = (keys.join(shared, "key").where("doc_id != keeper")
              .groupBy("doc_id").agg(F.collect_set("key").alias("drops")))
     lines = F.split("text", "\n", -1)
