@@ -133,17 +133,17 @@ def similarity(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarray) -> fl
 
 def _linked(batches):
     for batch in batches:
-        sides = []
-        for name in ("words_a", "words_b"):
-            words, lengths = _lists(batch.column(name))
-            doc, shingle, weight = shingles(words, lengths)
-            sides.append((np.searchsorted(doc, np.arange(len(lengths) + 1)), shingle, weight))
-        (ea, sa, wa), (eb, sb, wb) = sides
-        keep = [similarity(sa[ea[k]:ea[k + 1]], wa[ea[k]:ea[k + 1]],
-                           sb[eb[k]:eb[k + 1]], wb[eb[k]:eb[k + 1]]) >= SIMILARITY
-                for k in range(batch.num_rows)]
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")],
-                                         ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        pairs = [_lists(batch.column(name)) for name in ("words_a", "words_b")]
+        ends = [np.append(0, np.cumsum(lengths)) for _, lengths in pairs]
+        for a, b in _slices(pairs[0][1] + pairs[1][1]):
+            sides = []
+            for (words, lengths), end in zip(pairs, ends):
+                doc, shingle, weight = shingles(words[end[a]:end[b]], lengths[a:b])
+                cuts = np.searchsorted(doc, np.arange(b - a + 1))
+                sides.append([(shingle[i:j], weight[i:j]) for i, j in zip(cuts, cuts[1:])])
+            keep = [similarity(*x, *y) >= SIMILARITY for x, y in zip(*sides)]
+            yield pa.RecordBatch.from_arrays([batch.column("a")[a:b], batch.column("b")[a:b]],
+                                             ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
