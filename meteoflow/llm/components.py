@@ -36,13 +36,12 @@ def _rehang(links: DataFrame, small: bool) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); root is the smallest node that
     links lead to. Repeated links and links from a node to itself change nothing."""
-    links = materialize(links.where("a != b").distinct(), "components")
-    seen = None
+    links = links.where("a != b").distinct()
     while True:
         links = materialize(_rehang(_rehang(links, small=False), small=True), "components")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-    roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())
+        roots = (links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+                 .unionAll(links.select(F.col("b").alias("node"), F.col("b").alias("root"))))
+        # Done when each node has one root and no root hangs on another.
+        named = roots.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("last"))
+        if named.where("root < last").isEmpty():
+            return named.select("node", "root")

@@ -187,7 +187,7 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     led = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(_verified(led, texts), "near-duplicate-links")
-    roots = components(links)
+    roots = materialize(components(links), "near-duplicate-roots")
 
     placed = (members.join(roots, "node", "left")
               .select("key", "leader", "node", F.coalesce("root", "node").alias("root")))
@@ -197,7 +197,8 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     apart = (placed.join(others, "key").where("root < other_root AND leader != node AND leader != other")
              .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
     more = materialize(_verified(apart, texts), "near-duplicate-links")
-    roots = components(links.unionAll(more))
+    if not more.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
 
     rows = docs.select(F.col(id_col).alias("doc_id"), node).join(roots, "node", "left").select(
         "doc_id", F.coalesce("root", "node").alias("root"))
