@@ -46,7 +46,6 @@ from ..functions.kernels import (DAY_AHEAD, INTRADAY, day_ahead_day_gap, gaussia
                                  intraday_day_gap)
 from ..functions.literals import literal_rows
 from .catalog import require_known, station_positions
-from .joins import broadcast_theta_join
 
 # The eleven target times of a forecast day, two hours apart; 24:00:00 is the end of the day.
 TARGET_TIMES = ("04:00:00", "06:00:00", "08:00:00", "10:00:00", "12:00:00", "14:00:00",
@@ -113,8 +112,7 @@ def prepare_targets(targets: DataFrame, variant: str, id_col: str = "target_id")
                     target_clock(F.col("time"), variant).alias("t_clock")))
 
 
-def station_clock_sums(temperature: DataFrame, days: DataFrame, variant: str, h_day: float,
-                       n_days: int | None = None) -> DataFrame:
+def station_clock_sums(temperature: DataFrame, days: DataFrame, variant: str, h_day: float) -> DataFrame:
     """Per (station, target day, reading time of day): the readings before the
     day weighted by the seasonal kernel, plus plain counts and sums.
 
@@ -124,15 +122,15 @@ def station_clock_sums(temperature: DataFrame, days: DataFrame, variant: str, h_
     reading and target day, not once per target time. Columns: ``a0v, a0``
     (weighted sum and weight at d = days apart), ``a1v, a1`` (at d - 1,
     intraday only), ``nb, vb`` (count and sum of earlier dates) and ``ns, vs``
-    (the target day itself, intraday only). Target days are a broadcast side
-    of bounded size, sent in pieces when there are very many.
+    (the target day itself, intraday only). Target days are
+    distinct days, at most as many as the calendar has, so they are broadcast.
     """
     readings = prepare_readings(temperature, variant)
     if variant == INTRADAY:
         cond = F.col("r_day") <= F.col("t_day")
     else:
         cond = F.col("r_day") < F.col("t_day")
-    pairs = broadcast_theta_join(readings, days, cond, n_days)
+    pairs = readings.join(F.broadcast(days), cond, "inner")
     d = (F.col("t_day") - F.col("r_day")).cast("long")
     v = F.col("value")
     before = F.col("r_day") < F.col("t_day")
@@ -151,7 +149,7 @@ def station_clock_sums(temperature: DataFrame, days: DataFrame, variant: str, h_
 
 
 def station_instant_sums(temperature: DataFrame, instants: DataFrame, variant: str,
-                         h_day: float, h_hour: float, n_days: int | None = None) -> DataFrame:
+                         h_day: float, h_hour: float) -> DataFrame:
     """Per (station, instant): the sums both kernel combinations need.
 
     product: p1 = Σ k_day·k_hour·v, p0 = Σ k_day·k_hour
@@ -163,7 +161,7 @@ def station_instant_sums(temperature: DataFrame, instants: DataFrame, variant: s
     times of day are requested.
     """
     days = instants.select("t_day").distinct()
-    clocks = station_clock_sums(temperature, days, variant, h_day, n_days)
+    clocks = station_clock_sums(temperature, days, variant, h_day)
     return instant_sums_from_clocks(clocks, instants, variant, h_hour)
 
 
@@ -202,7 +200,7 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def forecast(temperature: DataFrame, stations: DataFrame, targets: DataFrame, variant: str,
              bandwidths: Sequence[float] | None = None, id_col: str = "target_id",
-             n_days: int | None = None, last_day: dt.date | None = None) -> DataFrame:
+             last_day: dt.date | None = None) -> DataFrame:
     """``id_col``, prediction_sum, prediction_product for every row of ``targets``.
 
     ``targets`` needs ``id_col, lat, lon, day, time``. Requests with a null
@@ -215,7 +213,7 @@ def forecast(temperature: DataFrame, stations: DataFrame, targets: DataFrame, va
         temperature = temperature.where(F.col("date") <= F.lit(last_day))
     located = prepare_targets(targets, variant, id_col)
     instants = located.select("t_day", "t_clock").distinct()
-    sums = station_instant_sums(temperature, instants, variant, h_day, h_hour, n_days)
+    sums = station_instant_sums(temperature, instants, variant, h_day, h_hour)
     return predict_from_sums(sums, stations, targets, located, variant, h_dist, id_col)
 
 
@@ -253,7 +251,7 @@ def point_forecast(temperature: DataFrame, stations: DataFrame, lat: float, lon:
     """time, prediction for the target times of one place and day."""
     spark = temperature.sparkSession
     result = forecast(temperature, stations, day_targets(spark, lat, lon, day, times), variant,
-                      bandwidths, id_col="time", n_days=1, last_day=day)
+                      bandwidths, id_col="time", last_day=day)
     column = "prediction_product" if combine == PRODUCT else "prediction_sum"
     return result.select("time", F.col(column).alias("prediction"))
 
@@ -342,7 +340,7 @@ def station_site_forecasts(temperature: DataFrame, stations: DataFrame, day: dt.
     """Forecast at every catalog station's own position: station, prediction."""
     sites = (station_positions(stations)
              .select("station", "lat", "lon", F.lit(day).alias("day"), F.lit(time).alias("time")))
-    result = forecast(temperature, stations, sites, variant, id_col="station", n_days=1,
+    result = forecast(temperature, stations, sites, variant, id_col="station",
                       last_day=day)
     column = "prediction_product" if combine == PRODUCT else "prediction_sum"
     return result.select("station", F.col(column).alias("prediction"))
@@ -371,8 +369,10 @@ def day_weights_intraday(temperature: DataFrame, day: dt.date, h: float = 3.0,
     """Intraday seasonal weight per (target_time, date, d); a date read both
     before and after the target's time of day carries two day counts."""
     spark = temperature.sparkSession
-    cells = (prepare_readings(temperature, INTRADAY)
-             .select("r_day", "r_clock").distinct())
+    # The first and the last reading of a date show every day count the date can have.
+    cells = (prepare_readings(temperature.where(F.col("date") <= F.lit(day)), INTRADAY)
+             .groupBy("r_day").agg(F.min("r_clock").alias("first"), F.max("r_clock").alias("last"))
+             .select("r_day", F.explode(F.array_distinct(F.array("first", "last"))).alias("r_clock")))
     pairs = history_pairs(cells, _time_targets(spark, day, times, INTRADAY), INTRADAY)
     rows = pairs.select("target_time", F.date_from_unix_date("r_day").alias("date"),
                         F.col("d").cast("int").alias("d")).distinct()
@@ -403,9 +403,10 @@ def hour_weights_intraday(temperature: DataFrame, day: dt.date, h: float = 2.0,
                           times: Sequence[str] = TARGET_TIMES) -> DataFrame:
     """Intraday time-of-day weight per (target_time, time) of rows before each target instant."""
     spark = temperature.sparkSession
+    # The earliest date decides whether a time of day has history before the target.
     cells = (temperature.where(F.col("value").isNotNull() & (F.col("date") <= F.lit(day)))
-             .select("time", day_number("date").alias("r_day"),
-                     second_of_day(F.col("time")).alias("r_clock")).distinct())
+             .groupBy("time").agg(F.min(day_number("date")).alias("r_day"))
+             .withColumn("r_clock", second_of_day(F.col("time"))))
     pairs = history_pairs(cells, _time_targets(spark, day, times, INTRADAY), INTRADAY)
     return (pairs.select("target_time", "time", "hour_gap").distinct()
             .withColumn("weight", gaussian(F.col("hour_gap"), h, INTRADAY)))

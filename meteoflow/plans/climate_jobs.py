@@ -387,3 +387,19 @@ GROUP BY station, year
 def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of calendar days with temperature readings, per station and year."""
     return climate.station_coverage(tables.temperature(spark, folder))
+
+
+STATION_YEAR_COVERAGE_PRECIPITATION_SQL = """
+SELECT station, CAST(year(date) AS INTEGER) AS year, count(DISTINCT date) AS days_reported,
+       CAST(make_date(year(date) + 1, 1, 1) - make_date(year(date), 1, 1) AS INTEGER) AS days_in_year,
+       count(DISTINCT date) / (make_date(year(date) + 1, 1, 1) - make_date(year(date), 1, 1)) AS coverage
+FROM precipitation_readings WHERE value IS NOT NULL
+GROUP BY station, year(date)
+"""
+
+
+def station_year_coverage_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of calendar days with precipitation reports, per station and year: which regional
+    means rest on thin reporting."""
+    return (climate.station_coverage(tables.precipitation(spark, folder))
+            .withColumnRenamed("days_with_readings", "days_reported"))

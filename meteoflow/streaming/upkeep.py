@@ -12,8 +12,8 @@ key (``read_current``).
 
 No watermark is set: a reading counts however late it arrives. Aggregation
 state therefore grows with the number of keys (station-days, years, months),
-so the jobs prefer the RocksDB state store, which keeps state on local disk
-instead of the executor heap.
+so a session with many keys should choose Spark's RocksDB state store, which
+keeps state on local disk instead of the executor heap.
 """
 
 from __future__ import annotations
@@ -33,18 +33,9 @@ from ..operators.climate import SUMMARY_YEARS, PRECIPITATION_YEARS, WARM_THRESHO
 from ..sources import delivered
 from ..sources.tables import DELIVERED_LINES_SCHEMA, FORECAST_TARGETS_SCHEMA, READINGS_SCHEMA
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH = "batch"
 
 
-def prefer_rocksdb(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session already chose one."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
-
-
 def file_stream(spark: SparkSession, source: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing in ``source``, oldest first."""
@@ -111,7 +102,6 @@ def daily_precipitation_updates(readings: DataFrame) -> DataFrame:
 def start_daily_precipitation(spark: SparkSession, source: str, table: str, checkpoint: str,
                               available_now: bool = True, processing_time: str | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    prefer_rocksdb(spark)
     stream = file_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
     return _start(daily_precipitation_updates(stream), table, checkpoint, "update",
                   available_now, processing_time, "daily_precipitation")
@@ -129,7 +119,6 @@ def yearly_max_updates(readings: DataFrame, years=SUMMARY_YEARS) -> DataFrame:
 def start_yearly_max_temperature(spark: SparkSession, source: str, table: str, checkpoint: str,
                                  available_now: bool = True, processing_time: str | None = None,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    prefer_rocksdb(spark)
     stream = file_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
     return _start(yearly_max_updates(stream), table, checkpoint, "update", available_now,
                   processing_time, "yearly_max_temperature")
@@ -149,7 +138,6 @@ def monthly_count_above_updates(readings: DataFrame, threshold=WARM_THRESHOLD,
 def start_monthly_count_above(spark: SparkSession, source: str, table: str, checkpoint: str,
                               available_now: bool = True, processing_time: str | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    prefer_rocksdb(spark)
     stream = file_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
     return _start(monthly_count_above_updates(stream), table, checkpoint, "update",
                   available_now, processing_time, "monthly_count_above")
@@ -167,7 +155,7 @@ def area_station_month_updates(readings: DataFrame, area_stations: DataFrame,
     rows = (readings.where(F.col("value").isNotNull() & in_years("date", years))
             .select("station", F.year("date").alias("year"), F.month("date").alias("month"),
                     "value"))
-    return (rows.join(F.broadcast(membership(area_stations)), "station", "inner")
+    return (rows.join(membership(area_stations), "station", "inner")
             .groupBy("area", "station", "year", "month")
             .agg(exact_sum("value").alias("total")))
 
@@ -176,7 +164,6 @@ def start_area_monthly_precipitation(spark: SparkSession, source: str, area_stat
                                      table: str, checkpoint: str, available_now: bool = True,
                                      processing_time: str | None = None,
                                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    prefer_rocksdb(spark)
     stream = file_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
     return _start(area_station_month_updates(stream, area_stations), table, checkpoint, "update",
                   available_now, processing_time, "area_monthly_precipitation")

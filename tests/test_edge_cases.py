@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.kernels import day_ahead_day_gap, intraday_day_gap
 from meteoflow.operators import areas, catalog, climate, distances, forecast, tuning
+from meteoflow.plans import geo_jobs
 
 from .rows import readings, stations
 
@@ -178,3 +179,12 @@ def test_bare_region_list_semi_and_inner_join(spark):
     region = spark.createDataFrame([("1",), ("1",)], "station string")
     assert areas.readings_in_region(df, region).count() == 1
     assert areas.readings_join_region(df, region).count() == 2
+
+
+def test_nearby_readings_come_nearest_first(spark, scratch):
+    table = f"{scratch}/tables"
+    readings(spark, [("far", "2013-07-04", "06:00:00", 1.0), ("near", "2013-07-04", "18:00:00", 2.0),
+                     ("near", "2013-07-04", "06:00:00", 3.0)]).write.parquet(f"{table}/temperature_readings.parquet")
+    stations(spark, [("far", 58.8, 14.9), ("near", 58.42, 14.83)]).write.parquet(f"{table}/weather_stations.parquet")
+    rows = geo_jobs.nearby_observations(spark, table, point=(58.4274, 14.826)).collect()
+    assert [(r["station"], r["time"]) for r in rows] == [("near", "06:00:00"), ("near", "18:00:00"), ("far", "06:00:00")]

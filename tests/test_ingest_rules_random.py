@@ -7,11 +7,11 @@ import re
 
 from meteoflow.sources import delivered
 
-STATIONS = ["102170", "7", "0012", "12a", " 12", "", "12.0"]
-DATES = ["2013-11-01", "2016-02-29", "2015-02-29", "2015-02-30", "2015/02/03", "13-11-01",
-         "2013-1-01", "0000-01-01", ""]
-TIMES = ["06:00:00", "23:59:59", "24:00:00", "6:00", "12:60:00", "00:00:60", "12:00:00 ", ""]
-VALUES = ["6.8", "-0.5", "+7", " 12.0 ", "12,5", "NaN", "n/a", "1e400", "", ".5", "5.", "-"]
+STATIONS = ["900417", "7", "0012", "12a", " 12", "", "12.0"]
+DATES = ["2014-02-17", "2016-02-29", "2015-02-29", "2015-02-30", "2015/02/03", "14-02-17",
+         "2014-2-17", "0000-01-01", ""]
+TIMES = ["05:00:00", "23:59:59", "24:00:00", "6:00", "12:60:00", "00:00:60", "12:00:00 ", ""]
+VALUES = ["3.1", "-0.5", "+7", " 12.0 ", "12,5", "NaN", "n/a", "1e400", "", ".5", "5.", "-"]
 QUALITIES = ["G", "Y", "", "G\r"]
 
 

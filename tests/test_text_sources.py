@@ -18,11 +18,11 @@ def _write(path, lines):
 
 
 def test_read_readings_and_fail_on_a_bad_line(spark, scratch):
-    _write(f"{scratch}/t.csv", ["102170;2013-11-01;06:00:00;6.8;G", "102170;2013-11-01;18:00:00;-0.5;Y"])
+    _write(f"{scratch}/t.csv", ["900417;2014-02-17;05:00:00;3.1;G", "900417;2014-02-17;18:00:00;-0.5;Y"])
     rows = sorted(tuple(r) for r in text.read_temperature(spark, f"{scratch}/t.csv").collect())
-    assert rows == [("102170", dt.date(2013, 11, 1), "06:00:00", 6.8, "G"),
-                    ("102170", dt.date(2013, 11, 1), "18:00:00", -0.5, "Y")]
-    _write(f"{scratch}/bad.csv", ["102170;2013-11-01;06:00:00;;G"])
+    assert rows == [("900417", dt.date(2014, 2, 17), "05:00:00", 3.1, "G"),
+                    ("900417", dt.date(2014, 2, 17), "18:00:00", -0.5, "Y")]
+    _write(f"{scratch}/bad.csv", ["900417;2014-02-17;05:00:00;;G"])
     with pytest.raises(Exception, match="malformed line"):
         text.read_temperature(spark, f"{scratch}/bad.csv").collect()
     assert text.read_temperature(spark, f"{scratch}/bad.csv", mode="dropmalformed").count() == 0
@@ -47,7 +47,7 @@ def test_write_results_in_order_and_never_over(spark, scratch):
 
 
 def test_row_helpers(spark):
-    df = readings(spark, [("1", "2013-07-04", "12:00:00", 1.0), ("1", "2013-07-04", "06:00:00", 2.0),
+    df = readings(spark, [("1", "2013-07-04", "12:00:00", 1.0), ("1", "2013-07-04", "05:00:00", 2.0),
                           ("1", "2013-07-03", "23:00:00", 11.0), ("1", "1949-12-31", "23:00:00", 3.0)])
     assert R.history_before_instant(df, dt.date(2013, 7, 4), "12:00:00").count() == 3
     assert R.history_before_day(df, dt.date(2013, 7, 4)).count() == 2
