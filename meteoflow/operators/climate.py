@@ -14,7 +14,7 @@ one partial row per task and key, never one hot reducer. Two-level summaries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import in_years, with_calendar
@@ -22,6 +22,7 @@ from ..functions.exact import as_exact, exact_sum, to_double
 
 SUMMARY_YEARS = (1950, 2014)
 MIDRANGE_YEARS = (1960, 2014)
+NORMAL_YEARS = (1961, 1990)
 PRECIPITATION_YEARS = (1993, 2016)
 WARM_THRESHOLD = 10.0
 TEMPERATURE_BAND = (25.0, 30.0)
@@ -92,6 +93,22 @@ def monthly_midrange_mean(temperature: DataFrame, years=MIDRANGE_YEARS) -> DataF
                     (F.col("total") / (2 * F.col("n_days"))).alias("mean_value")))
 
 
+def monthly_anomalies(temperature: DataFrame, years=MIDRANGE_YEARS,
+                      normal_years=NORMAL_YEARS) -> DataFrame:
+    """Monthly means beside the station's normal for that calendar month, the mean over
+    ``normal_years``. A month without such years stays, with a null normal and anomaly.
+
+    The window holds one row per year, so no partition grows with the readings.
+    """
+    month = Window.partitionBy("station", "month")
+    means = monthly_midrange_mean(temperature, years)
+    usual = F.when(F.col("year").between(*normal_years), F.col("mean_value"))
+    rows = means.select("*", F.avg(usual).over(month).alias("normal"), F.count(usual).over(month).alias("n_years"))
+    return rows.select("year", "month", "station", F.round("mean_value", 9).alias("mean_value"),
+                       F.round("normal", 9).alias("normal"), "n_years",
+                       F.round(F.col("mean_value") - F.col("normal"), 9).alias("anomaly"))
+
+
 def monthly_reading_mean(temperature: DataFrame, years=MIDRANGE_YEARS) -> DataFrame:
     """Mean of all readings per station-month, as an exact sum over the count."""
     rows = with_calendar(_valued(temperature, years).select("station", "date", "value"))

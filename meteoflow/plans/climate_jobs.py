@@ -138,6 +138,21 @@ def monthly_midrange_mean(spark: SparkSession, folder: str, output: str | None =
     return _save(result, output, [F.desc("mean_value"), "year", "month", "station"])
 
 
+MONTHLY_TEMPERATURE_ANOMALIES_SQL = f"""
+WITH m AS ({MONTHLY_MIDRANGE_MEAN_SQL}),
+n AS (SELECT station, month, avg(mean_value) AS normal, count(*) AS n_years
+      FROM m WHERE year BETWEEN 1961 AND 1990 GROUP BY 1, 2)
+SELECT m.year, m.month, m.station, round(m.mean_value, 9) AS mean_value, round(n.normal, 9) AS normal,
+       coalesce(n.n_years, 0) AS n_years, round(m.mean_value - n.normal, 9) AS anomaly
+FROM m LEFT JOIN n ON n.station = m.station AND n.month = m.month
+"""
+
+
+def monthly_temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's mean temperature lies from the station's own 1961-1990 normal."""
+    return climate.monthly_anomalies(tables.temperature(spark, folder))
+
+
 MONTHLY_READING_MEAN_SQL = """
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, station,
        CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / count(value) AS mean_value

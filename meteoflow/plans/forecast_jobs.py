@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from ..functions.exact import exact_sum, to_double
 from ..functions.kernels import DAY_AHEAD, INTRADAY
 from ..functions.sampling import hash_uniform
-from ..operators import distances, forecast
-from ..sources import tables
+from ..operators import catalog, distances, forecast
+from ..session import materialize
+from ..sources import delivered, tables
 from ..sources.sinks import save_table, save_text
 from .geo_jobs import POSITIONS_SQL, haversine_sql
+from .ingest_jobs import INGEST_STATION_FILES_SQL, INGEST_TEMPERATURE_FILES_SQL
 
 DAY = distances.DEFAULT_DAY
 POINT = distances.DEFAULT_POINT
@@ -102,6 +104,10 @@ FORECAST_INTRADAY_PRODUCT_SQL = _point_sql(INTRADAY, "prediction_product")
 FORECAST_DAY_AHEAD_PRODUCT_SQL = _point_sql(DAY_AHEAD, "prediction_product")
 FORECAST_DAY_AHEAD_SUM_SQL = _point_sql(DAY_AHEAD, "prediction_sum")
 
+FORECAST_FROM_FILES_SQL = (
+    FORECAST_INTRADAY_SUM_SQL.replace("temperature_readings", f"({INGEST_TEMPERATURE_FILES_SQL})")
+    .replace("weather_stations", f"({INGEST_STATION_FILES_SQL})").replace("delivered_lines", "archive_lines"))
+
 FORECAST_ALL_VARIANTS_SQL = f"""
 SELECT i.tid AS time, i.prediction_sum AS intraday_sum, i.prediction_product AS intraday_product,
        a.prediction_product AS day_ahead_product, a.prediction_sum AS day_ahead_sum
@@ -158,6 +164,32 @@ def forecast_intraday_sum(spark: SparkSession, folder: str, output: str | None =
     return result
 
 
+def forecast_from_files(spark: SparkSession, folder: str, output: str | None = None,
+                        quarantine: str | None = None, point=POINT, day: dt.date = DAY) -> DataFrame:
+    """Intraday forecast, kernels added, straight from an archive of text files.
+
+    The lines are parsed once. Invalid ones go to ``quarantine`` and change nothing else; a reading
+    of any date whose station has no position, or more than one, fails the job.
+    """
+    lines = delivered.classify_lines(tables.archive_lines(spark, folder).where(
+        F.col("file_name").rlike("^incoming/(temperature|stations)/")))
+    lines = materialize(lines.withColumn("line", F.when(~F.col("valid"), F.col("line"))), "archive-lines")
+    if quarantine:
+        lines.where("NOT valid").select("file_name", "line_no", "line").write.mode("append").parquet(quarantine)
+    readings = lines.where("valid AND kind = 'temperature'").select(*delivered.READING_COLUMNS)
+    stations = lines.where("valid AND kind = 'stations'").select("station", "lat", "lon")
+    read = readings.select("station").distinct()
+    unplaced = (read.join(catalog.catalog_check(stations), "station", "left")
+                .where("n_positions IS NULL OR n_positions > 1").first())
+    if unplaced:
+        raise ValueError(f"station {unplaced['station']} has {unplaced['n_positions'] or 0} positions")
+    result = forecast.point_forecast(readings, stations.join(read, "station", "left_semi"),
+                                     point[0], point[1], day, INTRADAY, forecast.SUM)
+    if output:
+        save_text(result, output, ["time"])
+    return result
+
+
 def forecast_intraday_product(spark: SparkSession, folder: str, output: str | None = None,
                               point=POINT, day: dt.date = DAY, bandwidths=None) -> DataFrame:
     """Intraday forecast, kernels multiplied, for the eleven times of one day."""

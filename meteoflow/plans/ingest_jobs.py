@@ -144,6 +144,27 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return delivered.quarantine_report(tables.delivered_lines(spark, folder))
 
 
+ARCHIVE_STATION_CHECK_SQL = f"""
+WITH v AS (
+  SELECT station, 't' AS kind, file_name, NULL AS lat, NULL AS lon FROM ({INGEST_TEMPERATURE_FILES_SQL})
+  UNION ALL SELECT station, 'p', file_name, NULL, NULL FROM ({INGEST_PRECIPITATION_FILES_SQL})
+  UNION ALL SELECT station, 's', file_name, lat, lon FROM ({INGEST_STATION_FILES_SQL})
+  UNION ALL SELECT station, 'a', file_name, NULL, NULL FROM ({INGEST_AREA_FILES_SQL})
+)
+SELECT station, count(DISTINCT (lat, lon)) FILTER (WHERE kind = 's') AS n_positions,
+       count(*) FILTER (WHERE kind = 'a') AS n_listed,
+       count(*) FILTER (WHERE kind = 't') AS n_temperature,
+       count(*) FILTER (WHERE kind = 'p') AS n_precipitation,
+       count(*) FILTER (WHERE kind IN ('t', 'p') AND ends_with(file_name, '-retry.csv')) AS n_retried
+FROM v GROUP BY station
+""".replace("delivered_lines", "archive_lines")
+
+
+def archive_station_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the catalog, area and reading files of an archive agree on their stations."""
+    return delivered.station_check(tables.archive_lines(spark, folder))
+
+
 YEARLY_MAX_FROM_FILES_SQL = f"""
 SELECT CAST(year(date) AS INTEGER) AS year, max(value) AS max_value
 FROM ({INGEST_TEMPERATURE_FILES_SQL})

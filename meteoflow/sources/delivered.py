@@ -158,3 +158,16 @@ def quarantine_report(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count(F.when(F.col("valid"), True)).alias("n_valid"),
                  F.count(F.when(~F.col("valid"), True)).alias("n_rejected")))
+
+
+def station_check(lines: DataFrame) -> DataFrame:
+    """Per station id of any valid line: the distinct positions it is listed with, its area lines,
+    its reading lines of each kind, and those of its reading lines that came in a repeated file."""
+    reading, retried = F.col("kind").isin(*READING_KINDS), F.col("file_name").endswith("-retry.csv")
+    counts = {"n_listed": F.col("kind") == "areas", "n_temperature": F.col("kind") == "temperature",
+              "n_precipitation": F.col("kind") == "precipitation", "n_retried": reading & retried}
+    per_position = (classify_lines(lines).where("valid").groupBy("station", "lat", "lon")
+                    .agg(*[F.count_if(c).alias(name) for name, c in counts.items()]))
+    # Only station lines have a position.
+    return per_position.groupBy("station").agg(F.count("lat").alias("n_positions"),
+                                               *[F.sum(name).alias(name) for name in counts])

@@ -63,6 +63,7 @@ SCHEMAS = {
     "weather_stations": STATIONS_SCHEMA,
     "area_stations": AREA_STATIONS_SCHEMA,
     "delivered_lines": DELIVERED_LINES_SCHEMA,
+    "archive_lines": DELIVERED_LINES_SCHEMA,
     "forecast_targets": FORECAST_TARGETS_SCHEMA,
     "bandwidth_candidates": BANDWIDTH_CANDIDATES_SCHEMA,
 }
@@ -97,6 +98,10 @@ def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "delivered_lines")
 
 
+def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "archive_lines")
+
+
 def forecast_targets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forecast_targets")
 

@@ -7,7 +7,7 @@ import pytest
 from meteoflow.session import build_session
 
 TABLES = ("temperature_readings", "precipitation_readings", "weather_stations", "area_stations",
-          "delivered_lines", "forecast_targets", "bandwidth_candidates")
+          "delivered_lines", "archive_lines", "forecast_targets", "bandwidth_candidates")
 
 
 @pytest.fixture(scope="session")
