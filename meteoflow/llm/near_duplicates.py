@@ -11,7 +11,8 @@ documents that links connect form a class.
 3. Registers are cut into bands. In each bucket of nodes with an equal band every node is
    compared with one leader, so the pairs grow with the members and not their square.
 4. The comparison is exact. Nodes that a bucket holds together but that links have not
-   connected yet are then compared with each other, so no link inside a bucket is missed.
+   connected yet are then compared with each other where they can still be similar enough: the
+   rarest shingles of both, up to a fifth of their weight, must have one in common. So no link inside a bucket is missed, and texts that only share a form aren't paired.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 SLICE_WORDS = 400_000
+SLOTS = 1 << 18
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,16 +107,11 @@ def _slices(lengths: np.ndarray):
 
 
 def _banded(batches):
-    for batch in batches:
-        words, lengths = _lists(batch.column("words"))
-        ends = np.append(0, np.cumsum(lengths))
-        for a, b in _slices(lengths):
-            found = shingles(words[ends[a]:ends[b]], lengths[a:b])
-            keys = band_keys(registers(*found, b - a, BANDS * ROWS))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node")[a:b],
-                 pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())],
-                ["node", "keys"])
+    for nodes, *found in _sliced(batches):
+        keys = band_keys(registers(*found, len(nodes), BANDS * ROWS))
+        yield pa.RecordBatch.from_arrays(
+            [nodes, pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())],
+            ["node", "keys"])
 
 
 def similarity(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarray) -> float:
@@ -146,6 +143,71 @@ def _linked(batches):
                                              ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _sliced(batches):
+    """(nodes, documents, shingles, weights) of slices of the texts."""
+    for batch in batches:
+        words, lengths = _lists(batch.column("words"))
+        ends = np.append(0, np.cumsum(lengths))
+        for a, b in _slices(lengths):
+            yield batch.column("node")[a:b], *shingles(words[ends[a]:ends[b]], lengths[a:b])
+
+
+def _slot_counts(batches):
+    counts = np.zeros(SLOTS, np.int64)
+    for _, _, shingle, _ in _sliced(batches):
+        counts += np.bincount((shingle % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    slot = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[slot])], ["slot", "n"])
+
+
+def rarest(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, counts: np.ndarray):
+    """(document, shingle, short) of the rarest shingles of each document, taken until they make up
+    more than 1 - ``SIMILARITY`` of its weight, but for those that no other document has. ``short``
+    marks the first ones, up to more than (1 - ``SIMILARITY``) / (1 + ``SIMILARITY``).
+
+    If documents have the shares u and v of their weight to themselves, their similarity is at most
+    (1 - u)(1 - v) / (1 - uv). So in similar ones neither share is above the first bound and the
+    smaller one isn't above the second, and one of the shingles they have in common is in both
+    lists and short in one. Any order does that holds for all documents; ``counts`` by hash slot
+    put rare shingles first.
+    """
+    n = counts[(shingle % np.uint64(SLOTS)).astype(np.int64)]
+    order = np.lexsort((shingle, n, doc))
+    doc, shingle, weight, n = doc[order], shingle[order], weight[order], n[order]
+    sums = np.bincount(doc, weight)
+    before = np.cumsum(weight) - weight - (np.cumsum(sums) - sums)[doc]
+    keep = (before <= (1 - SIMILARITY) * sums[doc] + 1e-6) & (n > 1)
+    short = before <= (1 - SIMILARITY) / (1 + SIMILARITY) * sums[doc] + 1e-6
+    return doc[keep], shingle[keep], short[keep]
+
+
+def _rarest(sent):
+    def find(batches):
+        for nodes, *found in _sliced(batches):
+            doc, shingle, short = rarest(*found, sent.value)
+            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(doc)), pa.array(shingle.view(np.int64)),
+                                              pa.array(short)], ["node", "shingle", "short"])
+
+    return find
+
+
+def _apart(torn: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the nodes in ``torn`` (node, root) with different roots that have one of their
+    rarest shingles in common."""
+    texts = texts.join(torn.select("node"), "node", "left_semi").select("node", "words")
+    slots = texts.mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    sent = torn.sparkSession.sparkContext.broadcast(counts)
+    rare = materialize(texts.mapInArrow(_rarest(sent), "node binary, shingle long, short boolean").join(torn, "node"), "near-duplicate-rare")
+    mixed = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rare = materialize(rare.join(mixed.select("shingle"), "shingle", "left_semi"), "near-duplicate-rare")
+    others = rare.select("shingle", F.col("node").alias("b"), F.col("root").alias("other_root"),
+                         F.col("short").alias("other_short"))
+    pairs = rare.join(others, "shingle").where("root < other_root AND (short OR other_short)")
+    return pairs.select(F.col("node").alias("a"), "b").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose documents are similar enough."""
     sides = (pairs.join(texts.select(F.col("node").alias("a"), F.col("words").alias("words_a")), "a")
@@ -177,11 +239,15 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                          .groupBy("node").agg(F.first("keys").alias("keys")), "near-duplicate-bands")
 
     held = banded.select("node", F.explode("keys").alias("key"))
-    buckets = (held.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .where("leader < last").select("key", "leader"))
+    buckets = held.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     # Grouped tables are written before they meet their own rows again: a join of two plain
     # shuffles is one in which Spark can split a hot key over many tasks.
-    members = materialize(held.join(materialize(buckets, "near-duplicate-leaders"), "key"), "near-duplicate-buckets")
+    members = materialize(held.join(materialize(buckets, "near-duplicate-sizes"), "key"), "near-duplicate-buckets")
+    # The node that meets the most others lies nearest to the middle of its copies.
+    met = materialize(members.groupBy("node").agg(F.sum("size").alias("met")), "near-duplicate-met")
+    leaders = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
+    members = materialize(members.join(materialize(leaders, "near-duplicate-leaders"), "key")
+                          .select("key", "node", "leader"), "near-duplicate-buckets")
     texts = materialize(docs.select(node, words).join(members.select("node").distinct(), "node", "left_semi")
                         .groupBy("node").agg(F.first("words").alias("words")), "near-duplicate-texts")
 
@@ -190,13 +256,11 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     roots = materialize(components(links), "near-duplicate-roots")
 
     placed = (members.join(roots, "node", "left")
-              .select("key", "leader", "node", F.coalesce("root", "node").alias("root")))
+              .select("key", "node", F.coalesce("root", "node").alias("root")))
     torn = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = placed.join(torn.select("key"), "key", "left_semi")
-    others = placed.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    apart = (placed.join(others, "key").where("root < other_root AND leader != node AND leader != other")
-             .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
-    more = materialize(_verified(apart, texts), "near-duplicate-links")
+    torn = materialize(placed.join(torn.select("key"), "key", "left_semi").select("node", "root").distinct(),
+                       "near-duplicate-torn")
+    more = materialize(_verified(_apart(torn, texts), texts), "near-duplicate-links")
     if not more.isEmpty():
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
 

@@ -6,6 +6,7 @@ import random
 import uuid
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,23 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     assert got == dict(enumerate(root))
 
 
+def test_similar_documents_share_a_rare_shingle():
+    r = np.random.default_rng(3)
+    counts, alike = r.integers(2, 5, near_duplicates.SLOTS), 0
+    for _ in range(4000):
+        pool = r.choice(10**6, 40, replace=False).astype(np.uint64)
+        sides = []
+        for own in (r.integers(0, 9), r.integers(0, 9)):
+            shingle = np.append(pool[:30], r.integers(10**6, 10**9, own).astype(np.uint64))
+            sides.append((np.unique(shingle), 1 + np.log(r.integers(1, 3, len(np.unique(shingle))))))
+        (a, x), (b, y) = sides
+        if near_duplicates.similarity(a, x, b, y) >= near_duplicates.SIMILARITY:
+            alike += 1
+            first, second = (dict(zip(*near_duplicates.rarest(np.zeros(len(s), int), s, w, counts)[1:])) for s, w in sides)
+            assert any(first[e] or second[e] for e in first.keys() & second.keys())
+    assert alike > 100
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = documents(spark, [prose(1, 50), prose(1, 50), prose(2, 50), None, ""], [5, 3, 4, 9, 9])
     kept = near_duplicates.keep_first(docs)
