@@ -11,8 +11,9 @@ documents that links connect form a class.
 3. Registers are cut into bands. In each bucket of nodes with an equal band every node is
    compared with one leader, so the pairs grow with the members and not their square.
 4. The comparison is exact. Nodes that a bucket holds together but that links have not
-   connected yet are then compared with each other where they can still be similar enough: the
-   rarest shingles of both, up to a fifth of their weight, must have one in common. So no link inside a bucket is missed, and texts that only share a form aren't paired.
+   connected yet are then compared with each other where they can still be similar enough:
+   they have one of their rarest shingles in common, and small bit maps of all their shingles
+   don't differ too much. Both tests are bounds, so no link inside a bucket is missed.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 SLICE_WORDS = 400_000
 SLOTS = 1 << 18
+MAP_BITS = 512
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -161,51 +163,73 @@ def _slot_counts(batches):
 
 
 def rarest(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, counts: np.ndarray):
-    """(document, shingle, short) of the rarest shingles of each document, taken until they make up
-    more than 1 - ``SIMILARITY`` of its weight, but for those that no other document has. ``short``
-    marks the first ones, up to more than (1 - ``SIMILARITY``) / (1 + ``SIMILARITY``).
+    """(document, shingle, before) of the rarest shingles of each document, taken until they make up
+    more than 1 - ``SIMILARITY`` of its weight, but for those that no other document has. ``before``
+    is the share of the document's weight that rarer shingles have.
 
     If documents have the shares u and v of their weight to themselves, their similarity is at most
-    (1 - u)(1 - v) / (1 - uv). So in similar ones neither share is above the first bound and the
-    smaller one isn't above the second, and one of the shingles they have in common is in both
-    lists and short in one. Any order does that holds for all documents; ``counts`` by hash slot
-    put rare shingles first.
+    (1 - u)(1 - v) / (1 - uv). The shares before the rarest shingle that they have in common are no
+    larger than u and v, so in similar documents they keep this bound too (``CAN_BE_SIMILAR``). Any
+    order does that holds for all documents; ``counts`` by hash slot put rare shingles first.
     """
     n = counts[(shingle % np.uint64(SLOTS)).astype(np.int64)]
     order = np.lexsort((shingle, n, doc))
     doc, shingle, weight, n = doc[order], shingle[order], weight[order], n[order]
     sums = np.bincount(doc, weight)
-    before = np.cumsum(weight) - weight - (np.cumsum(sums) - sums)[doc]
-    keep = (before <= (1 - SIMILARITY) * sums[doc] + 1e-6) & (n > 1)
-    short = before <= (1 - SIMILARITY) / (1 + SIMILARITY) * sums[doc] + 1e-6
-    return doc[keep], shingle[keep], short[keep]
+    before = (np.cumsum(weight) - weight - (np.cumsum(sums) - sums)[doc]) / sums[doc]
+    keep = (before <= 1 - SIMILARITY + 1e-6) & (n > 1)
+    return doc[keep], shingle[keep], before[keep]
+
+
+def odd_bits(doc: np.ndarray, shingle: np.ndarray, docs: int) -> np.ndarray:
+    """A map of ``MAP_BITS`` bits for each document, as rows of 64-bit integers. A bit tells whether
+    an odd number of the document's shingles fall on it, so two maps differ in no more bits than
+    their documents have shingles that the other one lacks."""
+    bit = (shingle >> np.uint64(40)).astype(np.int64) % MAP_BITS
+    odd = np.bincount(doc * MAP_BITS + bit, minlength=docs * MAP_BITS) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(docs, MAP_BITS), axis=1).view(np.int64)
 
 
 def _rarest(sent):
     def find(batches):
-        for nodes, *found in _sliced(batches):
-            doc, shingle, short = rarest(*found, sent.value)
-            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(doc)), pa.array(shingle.view(np.int64)),
-                                              pa.array(short)], ["node", "shingle", "short"])
+        for nodes, doc, shingle, weight in _sliced(batches):
+            maps, sums = odd_bits(doc, shingle, len(nodes)), np.bincount(doc, weight)
+            doc, shingle, before = rarest(doc, shingle, weight, sent.value)
+            ends = np.arange(len(doc) + 1, dtype=np.int32) * maps.shape[1]
+            yield pa.RecordBatch.from_arrays(
+                [nodes.take(pa.array(doc)), pa.array(shingle.view(np.int64)), pa.array(before),
+                 pa.array(sums[doc]), pa.ListArray.from_arrays(ends, maps[doc].ravel())],
+                ["node", "shingle", "before", "weight", "bits"])
 
     return find
 
 
+# A shingle weighs 1 or more. Documents whose own shingles weigh h together are at most as similar
+# as if each had h / 2 and both weighed as much as the heavier one.
+CAN_BE_SIMILAR = f"""
+    (1 - before) * (1 - other_before) >= {SIMILARITY} * (1 - before * other_before) - 1e-6
+    AND {" + ".join(f"bit_count(bits[{i}] ^ other_bits[{i}])" for i in range(MAP_BITS // 64))}
+        <= {2 * (1 - SIMILARITY) / (1 + SIMILARITY)} * greatest(weight, other_weight) + 1e-6"""
+
+
 def _apart(torn: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of the nodes in ``torn`` (node, root) with different roots that have one of their
-    rarest shingles in common."""
+    rarest shingles in common and can be similar enough."""
     texts = texts.join(torn.select("node"), "node", "left_semi").select("node", "words")
     slots = texts.mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SLOTS, np.int64)
     counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
     sent = torn.sparkSession.sparkContext.broadcast(counts)
-    rare = materialize(texts.mapInArrow(_rarest(sent), "node binary, shingle long, short boolean").join(torn, "node"), "near-duplicate-rare")
-    mixed = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rare = materialize(rare.join(mixed.select("shingle"), "shingle", "left_semi"), "near-duplicate-rare")
-    others = rare.select("shingle", F.col("node").alias("b"), F.col("root").alias("other_root"),
-                         F.col("short").alias("other_short"))
-    pairs = rare.join(others, "shingle").where("root < other_root AND (short OR other_short)")
-    return pairs.select(F.col("node").alias("a"), "b").distinct()
+    rare = materialize(texts.mapInArrow(_rarest(sent), "node binary, shingle long, before double, weight double, bits array<long>")
+                       .join(torn, "node"), "near-duplicate-rare")
+    # Most nodes with a shingle may belong to one class. They meet the others, but not each other.
+    mixed = (rare.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
+             .agg(F.count("*").alias("roots"), F.max(F.struct("n", "root"))["root"].alias("main")).where("roots > 1"))
+    rare = materialize(rare.join(mixed.select("shingle", "main"), "shingle"), "near-duplicate-rare")
+    others = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "before", "weight", "bits")])
+    pairs = (rare.where("root != main").join(others, "shingle")
+             .where("root < other_root OR other_root = main").where("root != other_root").where(CAN_BE_SIMILAR))
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -126,7 +126,10 @@ def test_similar_documents_share_a_rare_shingle():
         if near_duplicates.similarity(a, x, b, y) >= near_duplicates.SIMILARITY:
             alike += 1
             first, second = (dict(zip(*near_duplicates.rarest(np.zeros(len(s), int), s, w, counts)[1:])) for s, w in sides)
-            assert any(first[e] or second[e] for e in first.keys() & second.keys())
+            assert any((1 - first[e]) * (1 - second[e]) >= 0.8 * (1 - first[e] * second[e]) - 1e-6
+                       for e in first.keys() & second.keys())
+            one, other = (near_duplicates.odd_bits(np.zeros(len(s), int), s << np.uint64(40), 1) for s, _ in sides)
+            assert np.bitwise_count(one ^ other).sum() <= 2 / 9 * max(x.sum(), y.sum()) + 1e-6
     assert alike > 100
 
 
