@@ -30,7 +30,7 @@ from .components import components
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
-SLICE_WORDS = 400_000
+SLICE_WORDS = 100_000
 SLOTS = 1 << 18
 MAP_BITS = 512
 STEP = np.uint64(0x9E3779B97F4A7C15)
