@@ -1,5 +1,6 @@
 """Each corpus operation against a plain statement of it on small made-up documents."""
 
+import functools
 import itertools
 import math
 import random
@@ -218,6 +219,34 @@ def test_backoff_model(spark):
     assert sum(r["score"] for r in rows.values()) > sum(r["base_score"] for r in rows.values())
 
 
+@pytest.mark.parametrize("share", [0, 0.004, 1])
+def test_scores_hold_all_repeated_ngrams(spark, monkeypatch, share):
+    """However little fits in the automaton, the score is that of the complete model."""
+    monkeypatch.setattr(backoff_model, "WORD_SHARE", share / 2)
+    monkeypatch.setattr(backoff_model, "GRAM_SHARE", share)
+    texts = [" ".join([prose(k % 30, 40), prose(k, 9), prose(k % 7, 12)]) for k in range(150)] + odd_texts()
+    rows = {r["doc_id"]: r for r in backoff_model.score(documents(spark, texts), F.col("doc_id") % 5 == 1).collect()}
+    seen = [backoff_model.tokens(t or "") for t in texts]
+    counts = Counter(tuple(s[i:i + n]) for k, s in enumerate(seen) if k % 5 != 1 for n in (1, 2, 3) for i in range(len(s) - n + 1))
+    single = {g: n for g, n in counts.items() if len(g) == 1}
+    kept, after = {g: n for g, n in counts.items() if len(g) > 1 and n >= backoff_model.LEAST}, defaultdict(list)
+    for g in kept:
+        after[g[:-1]].append(g)
+
+    def chance(g):
+        if len(g) == 1:
+            return (single.get(g, 0) + 0.5) / (sum(single.values()) + 0.5 * (len(single) + 1))
+        return (kept[g] - backoff_model.DISCOUNT) / counts[g[:-1]] if g in kept else weight(g[:-1]) * chance(g[1:])
+
+    @functools.cache
+    def weight(history):
+        own = after.get(history, [])
+        return max(1e-9, 1 - sum(map(chance, own))) / max(1e-9, 1 - sum(chance(g[1:]) for g in own))
+
+    for k, s in enumerate(seen):
+        assert rows[k]["score"] == pytest.approx(sum(math.log10(chance(tuple(s[max(0, i - 2):i + 1]))) for i in range(len(s))))
+
+
 def test_automaton_probabilities_sum_to_one():
     words = {b"a": 0, b"b": 1, backoff_model.END: 2}
     model = backoff_model.Automaton(words, [50, 40, 10], [([1, 3], [30, 25])], 100, 3)
