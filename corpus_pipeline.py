@@ -31,7 +31,7 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents to the target mix of sources, languages and topics."""
-    return mixing.sample(docs, jobs.TARGETS)
+    return mixing.sample(docs, jobs.GOOD_TARGETS)
 
 
 def make_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,9 @@ TARGETS = {
     "topic": {"prose": 0.92, "tabular": 0.05, "legal": 0.03},
 }
 
+# Good documents hold hardly any tables, so these have no share of their own there.
+GOOD_TARGETS = TARGETS | {"topic": {"prose": 0.97, "legal": 0.03}}
+
 LINE_COUNTS_SQL = """
 WITH lines AS (
     SELECT doc_id, unnest(string_split(coalesce(text, ''), chr(10))) AS line FROM documents),

@@ -3,6 +3,8 @@
 Iterative proportional fitting scales the token counts of the cells (source, language,
 topic) in turn to each set of target shares until all of them hold together. A cell's
 factor, as a part of the largest one, is the probability with which its documents stay.
+Nearly empty cells don't set the largest factor: they keep all they have, and cells with the
+same values make up for the rest.
 
 Values without a target fall into one cell for all others, whose share is left as it is.
 So the number of cells depends on the targets alone and not on the corpus.
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from .common import BLANKS, body, packed, unit_hash
 
 OTHER = "(other)"
+SPARSE = 0.001
 
 
 def topic_of(text: Column) -> Column:
@@ -26,15 +29,17 @@ def topic_of(text: Column) -> Column:
             .when(F.contains(text, F.lit(" | ")), "tabular").otherwise("prose"))
 
 
-def rake(tokens: dict[tuple, float], targets: list[dict[str, float]]) -> dict[tuple, float]:
+def rake(tokens: dict[tuple, float], targets: list[dict[str, float]],
+         limit: float = float("inf")) -> dict[tuple, float]:
     """The factor of every cell with which the token shares meet all ``targets``, one dict of
     shares for each part of the cell key. Targets of absent values are spread over the others.
-    Where targets contradict the empty cells, fitting ends when it gets no closer."""
+    Where targets contradict the empty cells, fitting ends when it gets no closer. No factor
+    exceeds ``limit``; what a cell can't give for it falls to the others."""
     total = sum(tokens.values())
     factors = {cell: 1.0 for cell, n in tokens.items() if n > 0}
     if not factors:
         return {cell: 1.0 for cell in tokens}
-    closest = float("inf")
+    closest, full = float("inf"), set()
     while True:
         off = 0.0
         for part, wanted in enumerate(targets):
@@ -48,15 +53,33 @@ def rake(tokens: dict[tuple, float], targets: list[dict[str, float]]) -> dict[tu
                     scale = wanted[value] / named * (1 - rest) * total / n
                 else:
                     scale = rest * total / n
-                off = max(off, abs(scale - 1))
-                for cell in factors:
+                for cell, factor in factors.items():
                     if cell[part] == value:
-                        factors[cell] *= scale
+                        factors[cell] = min(limit, factor * scale)
+                        off = max(off, abs(factors[cell] / factor - 1))
+        if not full.issuperset(now := {cell for cell, factor in factors.items() if factor == limit}):
+            # Another cell at its limit changes what the others have to reach.
+            full |= now
+            closest = float("inf")
+            continue
         if off < 1e-10 or off > closest * 0.999:
             return {cell: factors.get(cell, 1.0) for cell in tokens}
         closest = off
 
 
+def attainable(tokens: dict[tuple, float], targets: list[dict[str, float]]) -> dict[tuple, float]:
+    """The factors of ``rake``, limited to the largest one outside the cells that want the most
+    and hold at most ``SPARSE`` of all tokens together."""
+    factors = rake(tokens, targets)
+    left = SPARSE * sum(tokens.values())
+    for cell in sorted((c for c in factors if tokens[c] > 0), key=factors.get, reverse=True):
+        left -= tokens[cell]
+        if left < 0:
+            limited = rake(tokens, targets, factors[cell])
+            return {c: f if tokens[c] > 0 else min(f, factors[cell]) for c, f in limited.items()}
+    return factors
+
+
 def calibrated(docs: DataFrame, targets: dict[str, dict[str, float]], topic: Column | None = None,
                text_col: str = "text") -> DataFrame:
     """Rows (row, tokens, <part>..., weight, probability): ``row`` holds the columns of ``docs``."""
@@ -70,7 +93,7 @@ def calibrated(docs: DataFrame, targets: dict[str, dict[str, float]], topic: Col
                   **{f"part_{name}": col for name, col in cells.items()})
     keys = [f"part_{name}" for name in targets]
     counted = {tuple(r)[:-1]: float(r["n"]) for r in rows.groupBy(*keys).agg(F.sum("tokens").alias("n")).collect()}
-    factors = rake(counted, list(targets.values()))
+    factors = attainable(counted, list(targets.values()))
     most = max(factors.values(), default=1.0)
     # One branch for each cell keeps the factors inside the plan of the scan.
     weights = F.create_map(*[F.lit(x) for cell, f in factors.items() for x in ("\x1f".join(cell), f)]) \

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meteoflow.llm import (backoff_model, components, decontamination, line_dedup, mixing, near_duplicates,
+from meteoflow.llm import (backoff_model, components, decontamination, jobs, line_dedup, mixing, near_duplicates,
                            rule_ensemble, secret_ledger, sharding, syncmers, toxicity)
 
 from .made_up import documents, odd_texts, prose
@@ -167,6 +167,13 @@ def test_raking_meets_all_targets():
     assert mixing.rake({}, targets) == {}
 
 
+def test_a_single_odd_document_does_not_thin_out_the_others(spark):
+    docs = documents(spark, [prose(k, 30) for k in range(900)] + ["a | b"])
+    targets = {"lang": {"en": 0.6, "de": 0.4}, "topic": {"prose": 0.95, "tabular": 0.05}}
+    assert mixing.sample(docs, targets).count() > 600
+    assert "tabular" not in jobs.GOOD_TARGETS["topic"]
+
+
 def test_mixing_keeps_the_columns_and_the_rate(spark):
     docs = documents(spark, [prose(k, 30) for k in range(900)] + odd_texts()).withColumn("weight", F.lit("own"))
     targets = {"lang": {"en": 0.5, "de": 0.5}}
