@@ -4,8 +4,9 @@ A text is cut into pieces: runs of up to four non-blank characters within each w
 k-mer is a run of ``K`` pieces. It is a closed syncmer when the smallest of its inner
 pieces, by hash, is its first or its last one. Whether a k-mer is chosen depends on nothing
 around it, so two texts choose the same k-mers wherever they agree, whatever was moved,
-added or cut elsewhere. The fingerprint is the sorted sketch of the ``SKETCH`` smallest
-hashes of a text's syncmers; two fingerprints estimate the share of syncmers in common.
+added or cut elsewhere. The fingerprint holds every syncmer in text order: its position,
+counted in pieces, in the upper 32 bits of a number and its hash in the lower ones. So two
+fingerprints tell the share of syncmers in common, and where common passages stand.
 
 Only Spark's own column functions are used.
 """
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 
 from .common import body
 
-K = 4
-SKETCH = 64
+K = 8
+HASH = (1 << 32) - 1
 
 
 def fingerprint(text: Column) -> Column:
-    """Sorted hashes of the closed syncmers of ``text``, ``SKETCH`` at most. A text of fewer
+    """Positions and hashes of the closed syncmers of ``text``, in its order. A text of fewer
     than ``K`` pieces has one k-mer of all its pieces, a text without any has none."""
     pieces = F.transform(F.regexp_extract_all(text, F.lit(r"\S{1,4}"), F.lit(0)), lambda p: F.xxhash64(p))
     # One array of one element carries the pieces, so that they are computed once.
@@ -38,20 +39,23 @@ def _syncmers(pieces: Column) -> Column:
         smallest = F.least(*own)
         return (smallest == own[0]) | (smallest == own[-1])
 
-    hashed = F.transform(F.filter(starts, lambda i: chosen(i) | (F.size(pieces) < K)),
-                         lambda i: F.xxhash64(*[F.get(pieces, i + j) for j in range(K)]))
-    return F.slice(F.array_sort(F.array_distinct(hashed)), 1, SKETCH)
+    def placed(i: Column) -> Column:
+        hashed = F.hash(*[F.get(pieces, i + j) for j in range(K)]).cast("long")
+        return F.shiftleft(i.cast("long"), 32).bitwiseOR(hashed.bitwiseAND(F.lit(HASH)))
+
+    return F.transform(F.filter(starts, lambda i: chosen(i) | (F.size(pieces) < K)), placed)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common syncmers, from 0 to 1. Two empty fingerprints are alike."""
-    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    common = F.size(F.array_intersect(smallest, F.array_intersect(a, b)))
-    return F.when(F.size(smallest) == 0, F.lit(1.0)).otherwise(common / F.size(smallest))
+    """Share of common syncmers, from 0 to 1, wherever they stand. Two empty fingerprints are
+    alike."""
+    a, b = (F.transform(x, lambda h: h.bitwiseAND(F.lit(HASH))) for x in (a, b))
+    every = F.size(F.array_union(a, b))
+    return F.when(every == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
-def as_text(sketch: Column) -> Column:
-    return F.array_join(F.transform(sketch, lambda h: F.lower(F.hex(h))), " ")
+def as_text(syncmers: Column) -> Column:
+    return F.array_join(F.transform(syncmers, lambda h: F.lower(F.hex(h))), " ")
 
 
 def _part_of(id_col: Column, firsts: list) -> Column:

@@ -211,6 +211,18 @@ def test_fingerprints(spark):
     assert all(rows[i]["near_edited"] > 0.1 > rows[i]["near_next"] for i in ids[:29])
 
 
+def test_fingerprints_place_a_short_common_passage(spark):
+    passage = prose(1, 60)
+    texts = [" ".join([prose(10, 2000), passage, prose(11, 900)]), " ".join([prose(12, 300), passage, prose(13, 2500)])]
+    rows = {r["doc_id"]: r for r in syncmers.fingerprints(documents(spark, texts)).collect()}
+    first, second = ([divmod(int(x, 16), 1 << 32) for x in rows[i]["fingerprint"].split()] for i in (0, 1))
+    assert first == sorted(first) and len(first) > 500 and rows[0]["near_next"] > 0
+    places = {h: at for at, h in second}
+    # Words of six letters or less are two pieces each.
+    shifts = Counter(at - places[h] for at, h in first if h in places)
+    assert shifts[2 * (2000 - 300)] >= 10
+
+
 def test_backoff_model(spark):
     texts = [prose(k % 40, 60) for k in range(200)] + odd_texts()
     docs = documents(spark, texts)
