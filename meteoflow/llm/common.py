@@ -20,6 +20,11 @@ def ascii_lower(col: Column) -> Column:
             .otherwise(F.translate(col, UPPER, UPPER.lower())))
 
 
+def lower_in_place(text: str) -> str:
+    """Lower case at the same length: the one character whose lower case is longer stays."""
+    return "\u0130".join(part.lower() for part in text.split("\u0130"))
+
+
 def fold(id_col: str, folds: int) -> Column:
     """A repeatable fold number of a row: crc32 of its id as text, modulo ``folds``.
     A missing id falls in fold 0."""

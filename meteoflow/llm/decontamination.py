@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import body, packed
+from .common import body, lower_in_place, packed
 
 Q = 12
 EDIT_SHARE = 0.05
@@ -30,8 +30,7 @@ PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 def plain(text: str) -> str:
     """Lower case with every blank as a space, at the same length."""
-    low = text.lower()
-    return (low if len(low) == len(text) else text).replace("\n", " ").replace("\t", " ").replace("\r", " ")
+    return lower_in_place(text).replace("\n", " ").replace("\t", " ").replace("\r", " ")
 
 
 def grams(text: str) -> np.ndarray:

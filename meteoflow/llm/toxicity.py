@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import body, labelled_sample
+from .common import body, labelled_sample, lower_in_place
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 WORD = re.compile(r"[^\W\d_]+")
@@ -44,15 +44,14 @@ def _term_counts(batches):
     toxic, clean = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
-            (toxic if label else clean).update({t for w in set(WORD.findall(text.lower())) for t in terms(w)})
+            (toxic if label else clean).update({t for w in set(WORD.findall(lower_in_place(text))) for t in terms(w)})
     keys = list(toxic | clean)
     yield pd.DataFrame({"term": keys, "toxic": [toxic[k] for k in keys], "clean": [clean[k] for k in keys]}, dtype=object)
 
 
 def _bag(text: str, index: dict[str, int]) -> list[list[int]]:
     """Known terms of each sentence."""
-    low = text.lower()
-    low = low if len(low) == len(text) else text
+    low = lower_in_place(text)
     return [sorted({index[t] for w in WORD.findall(low, a, b) for t in terms(w) if t in index})
             for a, b in sentences(text)]
 
@@ -93,8 +92,7 @@ class Model:
         return own
 
     def score(self, text: str) -> tuple[float, list[tuple[int, int]]]:
-        low = text.lower()
-        low = low if len(low) == len(text) else text
+        low = lower_in_place(text)
         clean, offending, plain = 1.0, [], 1 / (1 + np.exp(self.bias))
         spans = sentences(text)
         for start, end in spans:

@@ -156,6 +156,15 @@ def test_benchmark_passages(spark):
     assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_capitals_beside_a_dotted_capital_i(spark):
+    item = prose(7, 30)
+    benchmark = spark.createDataFrame([(4, item)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, ["\u0130zmir " + item.upper()]), benchmark).collect()
+    assert [(r["item_id"], r["start"], r["edits"]) for r in found] == [(4, 6, 0)]
+    model = toxicity.Model({"zorgle": 9.0}, -4.0)
+    assert model.score("\u0130zmir. ZORGLE")[1] == [(6, 13)]
+
+
 def test_raking_meets_all_targets():
     tokens = {(a, b): n for (a, b), n in zip(itertools.product("xyz", "pq"), [50, 3, 20, 9, 4, 14])}
     targets = [{"x": 0.5, "y": 0.25, "z": 0.25}, {"p": 0.6, "q": 0.4}]
