@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -240,12 +240,14 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each near-duplicate class: that with the smallest id. Of rows
-    that repeat this id, one stays."""
-    firsts = (classes(docs, id_col, text_col).where("is_first")
-              .select(F.col("doc_id").alias("_first_id")).distinct())
-    return (docs.join(firsts, F.col(id_col).eqNullSafe(F.col("_first_id")), "left_semi")
-            .dropDuplicates([id_col]))
+    """``docs`` with one row for each near-duplicate class: that with the smallest id, and of
+    several texts with this id that with the smallest hash. Rows without an id come last."""
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "node")
+    firsts = (_rooted(docs, id_col, text_col).groupBy("root").agg(F.min(order).alias("first"))
+              .select(F.col("first.doc_id").alias("_first_id"), F.col("first.node").alias("_first_node")))
+    return (docs.withColumn("_node", _node(text_col))
+            .join(firsts, F.col(id_col).eqNullSafe(F.col("_first_id")) & (F.col("_node") == F.col("_first_node")), "left_semi")
+            .dropDuplicates([id_col, "_node"]).drop("_node"))
 
 
 def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -255,8 +257,19 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     Words are runs of non-blanks in lower case. Missing and empty texts are equal texts.
     Rows that repeat an id keep their own texts' classes. Other columns are ignored.
     """
-    text = body(text_col)
-    node = F.unhex(F.md5(text)).alias("node")
+    rows = _rooted(docs, id_col, text_col)
+    firsts = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return rows.join(materialize(firsts, "near-duplicate-classes"), "root").select(
+        "doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("is_first"))
+
+
+def _node(text_col: str) -> Column:
+    return F.unhex(F.md5(body(text_col)))
+
+
+def _rooted(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, node, root): every row of ``docs`` with the hash of its text and that of its class."""
+    text, node = body(text_col), _node(text_col).alias("node")
     words = F.transform(F.split(F.btrim(F.lower(text), F.lit(BLANKS)), r"\s+"),
                         lambda w: F.hash(w)).alias("words")
     banded = materialize(docs.select(node, words).mapInArrow(_banded, "node binary, keys array<long>")
@@ -288,8 +301,5 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     if not more.isEmpty():
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), node).join(roots, "node", "left").select(
-        "doc_id", F.coalesce("root", "node").alias("root"))
-    firsts = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(materialize(firsts, "near-duplicate-classes"), "root").select(
-        "doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("is_first"))
+    return docs.select(F.col(id_col).alias("doc_id"), node).join(roots, "node", "left").select(
+        "doc_id", "node", F.coalesce("root", "node").alias("root"))

@@ -140,6 +140,13 @@ def test_one_document_of_each_class_stays(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 9]
 
 
+def test_different_texts_with_one_id_or_none_stay(spark):
+    docs = documents(spark, [prose(k, 50) for k in (1, 2, 3, 4, 4, 5, 5)], [None, None, 7, 7, 7, None, 8])
+    kept = [(r["doc_id"], r["text"]) for r in near_duplicates.keep_first(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, prose(1, 50)), (None, prose(2, 50)), (7, prose(3, 50)),
+                                            (7, prose(4, 50)), (8, prose(5, 50))], key=str)
+
+
 def test_benchmark_passages(spark):
     item = prose(7, 30)
     edited = item[:50] + "X" + item[51:90] + item[92:]
