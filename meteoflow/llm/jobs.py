@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder with the tables documents, labels and benchmark.
+"""Corpus jobs over a folder with the tables documents, labels, benchmark and embeddings.
 
 Each job takes (spark, folder) and returns a DataFrame with one row for each document,
 unless it says otherwise. Models never see the fold that a job marks as held out, so their
@@ -7,13 +7,15 @@ scores there are a fair measure.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import table_path
-from . import (backoff_model, decontamination, line_dedup, mixing, near_duplicates, rule_ensemble,
-               secret_ledger, sharding, syncmers, toxicity)
+from . import (backoff_model, decontamination, divergence, line_dedup, mixing, near_duplicates, rule_ensemble,
+               secret_ledger, sharding, syncmers, token_files, toxicity, whitening)
 from .common import body, fold
 
 ACCEPTED = 0.7
@@ -112,3 +114,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each benchmark item that a document holds."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of a language, how far the others are from it and which terms set it apart."""
+    return divergence.audit(table(spark, folder, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of every document to seekable files and read back where each stands.
+    ``tokenizers`` is the folder with the tokenizer's file, by default that in TOKENIZER_DIR."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    files = fresh_dir(spark, "token-files")
+    token_files.write(table(spark, folder, "documents"), files, tokenizer)
+    return token_files.read(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four strongest components, each scaled to variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings"))

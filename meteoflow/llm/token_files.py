@@ -218,8 +218,9 @@ def read(spark: SparkSession, folder: str, doc_ids: Sequence | None = None) -> D
     before = Window.orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
     if doc_ids is not None:
-        files = files.where(F.exists(F.array(*map(F.lit, doc_ids)), lambda i: i.between(F.col("first"), F.col("last")))
-                            if doc_ids else F.lit(False))
+        # A file that begins with documents without an id has no first id.
+        held = lambda i: (i <= F.col("last")) & F.coalesce(i >= F.col("first"), F.lit(True))
+        files = files.where(F.exists(F.array(*map(F.lit, doc_ids)), held) if doc_ids else F.lit(False))
     kind = files.schema["first"].dataType.simpleString()
     return (files.repartition(max(1, files.count()))
             .mapInArrow(_reader(folder, doc_ids), f"doc_id {kind}, start long, n_tokens long, ids binary"))
