@@ -83,5 +83,7 @@ def scan(versions: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str
     unseen = unseen.groupBy("blob").agg(F.first("text").alias("text"))
     (unseen.select("blob", F.lit(RULE_VERSION).alias("rules"), F.pandas_udf(_summaries, SUMMARY)("text").alias("found"))
      .select("blob", "rules", "found.*").write.mode("append").parquet(ledger))
-    known = spark.read.parquet(ledger).where(F.col("rules") == RULE_VERSION).drop("rules")
+    # Runs that overlap may both have scanned a content.
+    known = (spark.read.parquet(ledger).where(F.col("rules") == RULE_VERSION).drop("rules")
+             .dropDuplicates(["blob"]))
     return rows.select("doc_id", "blob").join(known, "blob").drop("blob")

@@ -211,6 +211,9 @@ def test_secrets_and_ledger(spark):
     assert {r["doc_id"]: r["spans"] for r in secret_ledger.scan(more, ledger).collect()}[99] == "assign:0:14"
     # Contents equal to ones already in the ledger were not scanned again.
     assert spark.read.parquet(ledger).count() == len({t or "" for t in texts}) + 1
+    # What overlapping runs scan twice counts once.
+    spark.createDataFrame(spark.read.parquet(ledger).collect(), spark.read.parquet(ledger).schema).write.mode("append").parquet(ledger)
+    assert secret_ledger.scan(docs, ledger).count() == len(texts)
 
 
 def test_fingerprints(spark):
