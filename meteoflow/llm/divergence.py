@@ -4,8 +4,8 @@ Terms are runs of letters; ASCII capitals count as small ones. A language keeps
 enough of its documents hold. Every source, and the language as a whole, gives each kept term a
 smoothed share in billionths. Two shares p and q diverge by (p - q)² / (p + q), in whole numbers.
 
-A term's divergence depends only on how often each side has it. So terms with the same two counts
-form a cell, the formula runs once for a cell, and only the cells that reach the top ranks
+A term's divergence from its language depends only on how often each side has it. So terms with the
+same two counts form a cell, the formula runs once for a cell, and only the cells that reach the top ranks
 are expanded to their terms.
 """
 
@@ -14,7 +14,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,10 +57,10 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
-def _share(occurrences: str, total: str) -> Column:
+def _share(occurrences: Column, total: Column) -> Column:
     """The smoothed share of a term in billionths. Decimals keep the product from overflowing."""
-    above = (F.col(occurrences) + 2).cast("decimal(19,0)") * F.lit(10 ** 9).cast("decimal(10,0)")
-    return 1 + F.call_function("div", above, (F.col(total) + 2 * F.col("kept")).cast("decimal(19,0)"))
+    above = (occurrences + 2).cast("decimal(19,0)") * F.lit(10 ** 9).cast("decimal(10,0)")
+    return 1 + F.call_function("div", above, (total + 2 * F.col("kept")).cast("decimal(19,0)"))
 
 
 def _divergence(p: str, q: str) -> Column:
@@ -66,28 +68,42 @@ def _divergence(p: str, q: str) -> Column:
     return F.call_function("div", gap * gap, F.col(p) + F.col(q))
 
 
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Divergence of every two places in the lists of shares, added up for each language."""
+    sums = {}
+    for batch in batches:
+        langs, shares = batch.column("lang").dictionary_encode(), batch.column("shares")
+        for code, lang in enumerate(langs.dictionary.to_pylist()):
+            own = shares.filter(pa.compute.equal(langs.indices, code))
+            p = own.flatten().to_numpy().reshape(len(own), -1)
+            total = sums.setdefault(lang, np.zeros((p.shape[1],) * 2, np.int64))
+            for k in range(p.shape[1] - 1):
+                gap = p[:, k + 1:] - p[:, k, None]
+                total[k, k + 1:] += (gap * gap // (p[:, k + 1:] + p[:, k, None])).sum(axis=0)
+    for lang, total in sums.items():
+        a, b = np.triu_indices(len(total), 1)
+        yield pa.RecordBatch.from_pydict({
+            "lang": pa.array([lang] * len(a), pa.string()), "a": pa.array(a, pa.int32()),
+            "b": pa.array(b, pa.int32()), "value": total[a, b]})
+
+
 def _between_sources(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """Divergence of every two sources of a language, summed over all its kept terms."""
-    sources = groups.groupBy("lang").agg(F.array_sort(F.collect_list("source")).alias("sources"))
-    counts = F.map_from_entries("own")
-    every = F.transform("sources", lambda s: F.struct(
-        s.alias("source"), F.coalesce(F.element_at(counts, s), F.lit(0)).alias("n")))
-    cells = (terms.join(sources, "lang").select("lang", every.alias("every"))
-             .select("lang", "every", F.posexplode("every").alias("k", "a"))
-             .select("lang", "a", F.explode(F.expr("slice(every, k + 2, size(every))")).alias("b"))
-             .groupBy("lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"),
-                      F.col("a.n").alias("a"), F.col("b.n").alias("b")).agg(F.count("*").alias("terms")))
-    other = groups.select("lang", F.col("source").alias("item"), F.col("total").alias("other_total"))
-    sums = (cells.join(groups, ["lang", "source"]).join(other, ["lang", "item"])
-            .select("lang", "source", "item", "terms", _share("a", "total").alias("p"),
-                    _share("b", "other_total").alias("q"))
-            .groupBy("lang", "source", "item").agg(F.sum(_divergence("p", "q") * F.col("terms")).alias("value")))
+    sources = groups.groupBy("lang").agg(
+        F.first("kept").alias("kept"), F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"))
+    shares = F.transform("sources", lambda s: _share(
+        F.coalesce(F.element_at("counts", s["source"]), F.lit(0)), s["total"]))
+    sums = (terms.select("lang", F.map_from_entries("own").alias("counts")).join(sources, "lang")
+            .select("lang", shares.alias("shares")).mapInArrow(_pair_sums, "lang string, a int, b int, value long")
+            .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
     # The formula is the same in both directions.
-    both = sums.unionByName(sums.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
-    pairs = groups.select("lang", "source").join(other.select("lang", "item"), "lang").where("source != item")
+    both = sums.unionByName(sums.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
+    places = sources.select("lang", F.posexplode("sources.source"))
+    pairs = (places.toDF("lang", "a", "source").join(places.toDF("lang", "b", "item"), "lang").where("a != b")
+             .join(both, ["lang", "a", "b"], "left"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    return (pairs.join(both, ["lang", "source", "item"], "left")
-            .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
+    return (pairs.select("lang", "source", F.lit("pair").alias("part"), "item",
+                         F.coalesce("value", F.lit(0)).alias("value"))
             .withColumn("rank", F.row_number().over(order)))
 
 
@@ -96,7 +112,8 @@ def _top_terms(terms: DataFrame, groups: DataFrame, top: int) -> DataFrame:
     own = terms.select("lang", "term", "occurrences", F.inline("own").alias("source", "n"))
     cell = ["lang", "source", "n", "occurrences"]
     cells = (own.groupBy(cell).agg(F.count("*").alias("terms")).join(groups, ["lang", "source"])
-             .select(*cell, "terms", _share("n", "total").alias("p"), _share("occurrences", "lang_total").alias("q"))
+             .select(*cell, "terms", _share(F.col("n"), F.col("total")).alias("p"),
+                     _share(F.col("occurrences"), F.col("lang_total")).alias("q"))
              .where("p > q").select(*cell, "terms", _divergence("p", "q").alias("value")))
     higher = (Window.partitionBy("lang", "source").orderBy(F.desc("value"))
               .rowsBetween(Window.unboundedPreceding, -1))
