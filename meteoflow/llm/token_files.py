@@ -68,7 +68,7 @@ class Encoder:
         return Tokenizer.from_str(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.loaded.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.loaded.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each whole text and the end id. Words are encoded once and remembered, the
