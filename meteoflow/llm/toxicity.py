@@ -5,14 +5,19 @@ probability is a logistic function of the terms in it; those of a document's sen
 combined by noisy-or, 1 - (1 - p1)(1 - p2)..., and the weights are fitted so that this meets
 the labels of documents. The same weights then tell which sentences offend.
 
+Length alone makes no text toxic. A sentence without terms adds nothing: the chance that a text
+is toxic without any sign of it counts once for the whole text. Weak signs turn up in clean texts
+too, so they count only beyond what clean text of the same length holds.
+
 Terms are words, and the beginnings of words to catch their inflected forms. The labelled
-sample first picks the terms that tell the classes apart, so the model stays small.
+sample first picks the terms that tell the classes apart.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from math import exp, expm1, log1p, sqrt
 
 import numpy as np
 import pandas as pd
@@ -25,8 +30,9 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (5, 7)
 SAMPLE_DOCUMENTS = 20_000
-TERMS = 3000
+SIGNIFICANT = 2.0
 OFFENDS = 0.5
+SURE = 0.9
 
 
 def terms(word: str) -> list[str]:
@@ -49,17 +55,23 @@ def _term_counts(batches):
     yield pd.DataFrame({"term": keys, "toxic": [toxic[k] for k in keys], "clean": [clean[k] for k in keys]}, dtype=object)
 
 
-def _bag(text: str, index: dict[str, int]) -> list[list[int]]:
-    """Known terms of each sentence."""
-    low = lower_in_place(text)
-    return [sorted({index[t] for w in WORD.findall(low, a, b) for t in terms(w) if t in index})
-            for a, b in sentences(text)]
+def _bag(text: str, index: dict[str, int]) -> tuple[int, list[list[int]]]:
+    """The number of sentences, and the known terms of each that has any."""
+    low, spans = lower_in_place(text), sentences(text)
+    found = [sorted({index[t] for w in WORD.findall(low, a, b) for t in terms(w) if t in index}) for a, b in spans]
+    return len(spans), [f for f in found if f]
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
 def fit_noisy_or(bags: list[list[list[int]]], labels: np.ndarray, width: int, steps: int = 400,
                  penalty: float = 2e-4) -> np.ndarray:
-    """Term weights, and the bias last, under which noisy-or over sentences fits ``labels``."""
-    doc = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
+    """Term weights, and the bias last, under which noisy-or over the sentences with terms and one
+    background chance for each document fits ``labels``."""
+    # The background is a sentence without terms, one in each document.
+    doc = np.concatenate([np.repeat(np.arange(len(bags)), [len(b) for b in bags]), np.arange(len(bags))])
     rows = [s for b in bags for s in b]
     at = np.repeat(np.arange(len(rows)), [len(s) for s in rows])
     term = np.array([t for s in rows for t in s], int)
@@ -67,8 +79,7 @@ def fit_noisy_or(bags: list[list[list[int]]], labels: np.ndarray, width: int, st
     positive = labels.sum()
     share = np.where(labels == 1, 0.5 / max(1, positive), 0.5 / max(1, len(labels) - positive))
     for step in range(1, steps + 1):
-        z = np.bincount(at, weights[term], len(rows)) + weights[-1]
-        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        p = _sigmoid(np.bincount(at, weights[term], len(doc)) + weights[-1])
         none = np.exp(np.bincount(doc, np.log1p(-p), len(bags)))
         pull = np.where(labels == 1, -none / np.maximum(1 - none, 1e-9), 1.0) * share
         slope = pull[doc] * p
@@ -78,11 +89,22 @@ def fit_noisy_or(bags: list[list[list[int]]], labels: np.ndarray, width: int, st
     return weights
 
 
+def weak_signs(bags: list[tuple[int, list[list[int]]]], weights: np.ndarray) -> tuple[float, float]:
+    """Mean and variance, over all sentences of clean documents, of what those that aren't surely
+    toxic add to a document."""
+    sums = np.array([weights[s].sum() + weights[-1] for _, b in bags for s in b], float)
+    signs = np.maximum(0, np.log1p(-_sigmoid(weights[-1])) - np.log1p(-_sigmoid(sums)))[_sigmoid(sums) < SURE]
+    n = max(1, sum(size for size, _ in bags))
+    mean = signs.sum() / n
+    return float(mean), float((signs**2).sum() / n - mean**2)
+
+
 class Model:
-    """Weights of terms, with the score of a text and its offending sentences."""
+    """Weights of terms, with the score of a text and its offending sentences. ``chance`` and
+    ``spread`` are mean and variance of the weak signs in a clean sentence."""
 
-    def __init__(self, weights: dict[str, float], bias: float):
-        self.weights, self.bias, self.known = weights, bias, {}
+    def __init__(self, weights: dict[str, float], bias: float, chance: float = 0.0, spread: float = 0.0):
+        self.weights, self.bias, self.chance, self.spread, self.known = weights, bias, chance, spread, {}
 
     def word(self, word: str) -> tuple[tuple[str, float], ...]:
         """The weighted terms of a word, remembered for the next time."""
@@ -92,22 +114,26 @@ class Model:
         return own
 
     def score(self, text: str) -> tuple[float, list[tuple[int, int]]]:
-        low = lower_in_place(text)
-        clean, offending, plain = 1.0, [], 1 / (1 + np.exp(self.bias))
-        spans = sentences(text)
+        low, spans, offending = lower_in_place(text), sentences(text), []
+        # Logs of the chance that nothing offends: of the background, and of what sentences add.
+        background = -log1p(exp(self.bias))
+        sure = weak = 0.0
         for start, end in spans:
             found: dict[str, float] = {}
             for w in WORD.findall(low, start, end):
                 own = self.known.get(w)
                 found.update(self.word(w) if own is None else own)
             if found:
-                p = 1 / (1 + np.exp(-np.clip(self.bias + sum(found.values()), -30, 30)))
-                clean *= 1 - p
+                p = 1 / (1 + exp(-max(-30.0, min(30.0, self.bias + sum(found.values())))))
+                sign = max(0.0, background - log1p(-p))
+                if p >= SURE:
+                    sure += sign
+                else:
+                    weak += sign
                 if p >= OFFENDS:
                     offending.append((start, end))
-            else:
-                clean *= plain
-        return float(1 - clean), offending
+        usual = self.chance * len(spans) + 2 * sqrt(self.spread * len(spans))
+        return -expm1(background - sure - max(0.0, weak - usual)), offending
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = SAMPLE_DOCUMENTS,
@@ -125,17 +151,19 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = SA
     # standard errors.
     p, q = (F.col("toxic") + 0.5) / (sizes[1] + 1), (F.col("clean") + 0.5) / (sizes[0] + 1)
     error = F.sqrt(p * (1 - p) / sizes[1] + q * (1 - q) / sizes[0])
-    best = counts.where("toxic >= 3").orderBy(F.desc((p - q) / error), "term").limit(TERMS).collect()
+    best = counts.where("toxic >= 3").where((p - q) / error >= SIGNIFICANT).orderBy("term").collect()
     index = {r["term"]: k for k, r in enumerate(best)}
 
-    def bags(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _bag(t, index))
+    def bags(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_bag(t, index) for t in texts], columns=["size", "bag"])
 
-    bags.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    rows = sample.select("label", F.pandas_udf(bags, "array<array<int>>")("text").alias("bag")).collect()
+    bags.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
+    drawn = F.pandas_udf(bags, "size int, bag array<array<int>>")("text")
+    rows = sample.select("label", drawn.alias("drawn")).select("label", "drawn.*").collect()
     sample.unpersist()
     weights = fit_noisy_or([r["bag"] for r in rows], np.array([r["label"] for r in rows]), len(index))
-    return Model({t: float(weights[k]) for t, k in index.items() if abs(weights[k]) > 0.05}, float(weights[-1]))
+    clean = [(r["size"], r["bag"]) for r in rows if not r["label"]]
+    return Model({t: float(weights[k]) for t, k in index.items()}, float(weights[-1]), *weak_signs(clean, weights))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

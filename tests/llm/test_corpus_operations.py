@@ -310,6 +310,22 @@ def test_toxic_sentences(spark):
     assert toxicity.score(docs, toxicity.fit(docs, labels.limit(0))).count() == 249
 
 
+def test_long_clean_texts_stay_clean(spark):
+    """Clean texts hold a doubtful word now and then; toxic ones hold many."""
+    def text(k):
+        toxic = k % 4 == 0
+        return ". ".join(prose(20 * k + s, 8) + (" vexil" if (s % 2 if toxic else s == 3 and k % 11 == 0) else "") for s in range(8))
+
+    texts = [text(k) for k in range(400)]
+    clean = [t for k, t in enumerate(texts) if k % 4]
+    long = [". ".join(clean), ". ".join(["qua"] * 10_000), ". ".join(clean) + ". " + ". ".join(["vexil"] * 100)]
+    docs = documents(spark, texts + long)
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, toxic int")
+    rows = {x["doc_id"]: x["score"] for x in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    assert all((rows[k] >= 0.7) == (k % 4 == 0) for k in range(300, 400))
+    assert rows[400] < 0.3 and rows[401] < 0.3 and rows[402] >= 0.7
+
+
 def test_quality_rules(spark):
     texts = [prose(k, 40) if k % 2 else prose(k, 40).upper().replace(" ", "!! ") for k in range(200)]
     docs = documents(spark, texts + odd_texts()).withColumn("score", F.lit("own"))
