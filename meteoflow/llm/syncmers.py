@@ -1,6 +1,8 @@
 """Document fingerprints from closed syncmers.
 
-A text is cut into pieces: runs of up to four non-blank characters within each word. A
+A text is cut into pieces at blanks and after certain characters, so that cuts depend on the
+characters themselves and not on where a word began: one character more or less changes only the
+pieces around it. In scripts written without spaces every character is a piece. A
 k-mer is a run of ``K`` pieces. It is a closed syncmer when the smallest of its inner
 pieces, by hash, is its first or its last one. Whether a k-mer is chosen depends on nothing
 around it, so two texts choose the same k-mers wherever they agree, whatever was moved,
@@ -19,13 +21,18 @@ from pyspark.sql import functions as F
 from .common import body
 
 K = 8
+# Thai to Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+# Letters and digits that end a piece: Latin, Cyrillic and Greek a and o, 0 and 5.
+ENDS = "aoAO\u0430\u043e\u0410\u041e\u03b1\u03bf\u0391\u039f05"
+PIECE = f"[{UNSPACED}{ENDS}]|[^\\s{UNSPACED}{ENDS}]+[{ENDS}]?"
 HASH = (1 << 32) - 1
 
 
 def fingerprint(text: Column) -> Column:
     """Positions and hashes of the closed syncmers of ``text``, in its order. A text of fewer
     than ``K`` pieces has one k-mer of all its pieces, a text without any has none."""
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(r"\S{1,4}"), F.lit(0)), lambda p: F.xxhash64(p))
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
     # One array of one element carries the pieces, so that they are computed once.
     return F.transform(F.array(pieces), _syncmers)[0]
 

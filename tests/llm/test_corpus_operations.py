@@ -4,11 +4,13 @@ import functools
 import itertools
 import math
 import random
+import re
 import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from meteoflow.llm import (backoff_model, components, decontamination, jobs, line_dedup, mixing, near_duplicates,
@@ -237,9 +239,28 @@ def test_fingerprints_place_a_short_common_passage(spark):
     first, second = ([divmod(int(x, 16), 1 << 32) for x in rows[i]["fingerprint"].split()] for i in (0, 1))
     assert first == sorted(first) and len(first) > 500 and rows[0]["near_next"] > 0
     places = {h: at for at, h in second}
-    # Words of six letters or less are two pieces each.
+    before = [len(re.findall(syncmers.PIECE, prose(*part))) for part in ((10, 2000), (12, 300))]
     shifts = Counter(at - places[h] for at, h in first if h in places)
-    assert shifts[2 * (2000 - 300)] >= 10
+    assert shifts[before[0] - before[1]] >= 10
+
+
+def test_chosen_syncmers(spark):
+    texts = [prose(3, 200), "日本語のテキスト" * 5, "a b", *odd_texts()]
+    rows = {r["doc_id"]: r for r in syncmers.fingerprints(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        order = [(xxhash.xxh64_intdigest(p, 42) ^ 1 << 63) for p in re.findall(syncmers.PIECE, text or "", re.ASCII)]
+        windows = [order[at:at + syncmers.K] for at in range(max(1, len(order) - syncmers.K + 1))]
+        chosen = [at for at, w in enumerate(windows) if w and (len(w) < syncmers.K or min(w) in (w[0], w[-1]))]
+        assert [int(x, 16) >> 32 for x in rows[i]["fingerprint"].split()] == chosen
+
+
+def test_one_more_character_in_text_without_spaces(spark):
+    """The next document of each is the same text with one character inserted."""
+    r = random.Random(4)
+    for letters in ([chr(0x4e00 + k) for k in range(3000)], "abcdefghijklmnopqrstuvwxyz0123456789"):
+        text = "".join(r.choice(letters) for _ in range(4000))
+        row = syncmers.fingerprints(documents(spark, [text, text[:100] + letters[7] + text[100:]])).orderBy("doc_id").first()
+        assert row["near_next"] > 0.9
 
 
 def test_backoff_model(spark):
