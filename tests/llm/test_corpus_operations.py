@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 import re
+import time
 import uuid
 from collections import Counter, defaultdict
 
@@ -70,6 +71,26 @@ def test_shared_lines(spark):
         assert (got[i]["n_lines"], got[i]["n_dropped"], got[i]["text"]) == (len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def test_shared_lines_of_rows_that_repeat_an_id(spark):
+    texts = ["a line of the first", "own line number 7\na line of the first", "a line of the first\nown line number 8", None]
+    got = line_dedup.drop_shared_lines(documents(spark, texts, [1, 2, 2, None])).collect()
+    assert sorted((r["doc_id"] or 0, r["n_dropped"], r["text"]) for r in got) == [
+        (0, 0, ""), (1, 0, texts[0]), (2, 1, "own line number 7"), (2, 1, "own line number 8")]
+    docs = documents(spark, texts, [1, 2, 2, None])
+    assert {r["n_dropped"] for r in line_dedup.drop_shared_lines(docs, min_documents=3).collect()} == {0}
+
+
+def test_many_shared_lines_take_linear_time(spark):
+    def seconds(n):
+        text = "\n".join(f"shared line number {k}" for k in range(n))
+        docs, start = documents(spark, [text, text + "\nthe end of it"]), time.perf_counter()
+        assert [r["n_dropped"] for r in line_dedup.drop_shared_lines(docs).orderBy("doc_id").collect()] == [0, n]
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 3 * seconds(20_000) + 3
+
+
 def test_components(spark):
     r = random.Random(5)
     links = [(r.randrange(60), r.randrange(60)) for _ in range(45)]
