@@ -8,17 +8,21 @@ the document less position in the item). So documents are searched in three step
 2. count the hits in overlapping bands of diagonals and keep the bands that reach the bound;
 3. align the item with the text of each band that is left, in a matrix as wide as the band.
 
-Items are the query set; documents are read once and never shuffled. The items go to the
-executors in blocks of bounded size, one search column for each block.
+Items are the query set; documents are never shuffled. The items go to the executors in blocks
+of bounded size. Documents are read once for each block, so no worker holds more than one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .common import body, lower_in_place, packed
 
 Q = 12
@@ -126,20 +130,17 @@ def _searcher(sent):
     return search
 
 
-def occurrences(benchmark: DataFrame, text: Column, edit_share: float = EDIT_SHARE,
-                item_col: str = "item_id", item_text: str = "text") -> Column:
-    """An array of (item_id, start, stop, edits), one entry for each benchmark item in ``text``."""
+def searches(benchmark: DataFrame, edit_share: float = EDIT_SHARE, item_col: str = "item_id",
+             item_text: str = "text") -> Iterator[Callable[[Column], Column]]:
+    """For each block of benchmark items, the function from a text to an array of (item_id, start,
+    stop, edits) with one entry for each item of the block in it."""
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text).alias("text")).where("text IS NOT NULL")
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1
-    columns = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        sent = benchmark.sparkSession.sparkContext.broadcast(
-            Items([tuple(r) for r in part.collect()], edit_share))
-
-        columns.append(F.pandas_udf(_searcher(sent), FOUND)(text))
-    return F.concat(*columns)
+        yield F.pandas_udf(_searcher(benchmark.sparkSession.sparkContext.broadcast(
+            Items([tuple(r) for r in part.collect()], edit_share))), FOUND)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
@@ -151,13 +152,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     items under twelve characters are too short to tell a passage from chance. Repeated rows
     and repeated items are reported as often as they occur. Other columns are ignored.
     """
-    found = docs.select(F.col(id_col).alias("doc_id"),
-                        F.explode(occurrences(benchmark, body(text_col), edit_share)).alias("found"))
-    return found.select("doc_id", "found.*")
+    found = [docs.select(F.col(id_col).alias("doc_id"), F.explode(search(body(text_col))).alias("found"))
+             for search in searches(benchmark, edit_share)]
+    return reduce(DataFrame.unionAll, found).select("doc_id", "found.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
                text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents in which ``find_leaks`` finds an item."""
-    rows = packed(docs, found=occurrences(benchmark, body(text_col), edit_share))
-    return rows.where(F.size("found") == 0).select("row.*")
+    """``docs`` without the documents in which ``find_leaks`` finds an item. What one block of items
+    leaves is written before the next block is searched."""
+    for block, search in enumerate(searches(benchmark, edit_share)):
+        rows = packed(materialize(docs, "searched-documents") if block else docs, found=search(body(text_col)))
+        docs = rows.where(F.size("found") == 0).select("row.*")
+    return docs
