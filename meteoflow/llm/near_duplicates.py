@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .common import BLANKS, body
+from .common import BLANKS, body, packed
 from .components import components
 
 SHINGLE_WORDS = 5
@@ -245,9 +245,9 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "node")
     firsts = (_rooted(docs, id_col, text_col).groupBy("root").agg(F.min(order).alias("first"))
               .select(F.col("first.doc_id").alias("_first_id"), F.col("first.node").alias("_first_node")))
-    return (docs.withColumn("_node", _node(text_col))
-            .join(firsts, F.col(id_col).eqNullSafe(F.col("_first_id")) & (F.col("_node") == F.col("_first_node")), "left_semi")
-            .dropDuplicates([id_col, "_node"]).drop("_node"))
+    return (packed(docs, doc_id=F.col(id_col), node=_node(text_col))
+            .join(firsts, F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("node") == F.col("_first_node")), "left_semi")
+            .dropDuplicates(["doc_id", "node"]).select("row.*"))
 
 
 def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -159,6 +159,7 @@ def test_similar_documents_share_a_rare_shingle():
 
 def test_one_document_of_each_class_stays(spark):
     docs = documents(spark, [prose(1, 50), prose(1, 50), prose(2, 50), None, ""], [5, 3, 4, 9, 9])
+    docs = docs.withColumn("_node", F.lit("the caller's")).withColumn("node", F.lit(1))
     kept = near_duplicates.keep_first(docs)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 9]
 
@@ -186,6 +187,18 @@ def test_benchmark_passages(spark):
     assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_benchmark_items_in_several_blocks(spark, monkeypatch):
+    passages = [prose(60 + k, 30) for k in range(12)]
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    texts = [" ".join([prose(90 + k, 20), *passages[k:k + 3], prose(120 + k, 20)]) for k in range(0, 12, 4)] + odd_texts()
+    docs = documents(spark, texts)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", sum(map(len, passages)) // 4)
+    assert len(list(decontamination.searches(benchmark))) > 3
+    found = sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect())
+    assert found == [(i, k) for i, t in enumerate(texts) for k, p in enumerate(passages) if t and p in t] and len(found) == 9
+    assert decontamination.drop_leaks(docs, benchmark).count() == len(texts) - 3
+
+
 def test_capitals_beside_a_dotted_capital_i(spark):
     item = prose(7, 30)
     benchmark = spark.createDataFrame([(4, item)], "item_id long, text string")
