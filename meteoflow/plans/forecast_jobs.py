@@ -17,6 +17,7 @@ from ..functions.exact import exact_sum, to_double
 from ..functions.kernels import DAY_AHEAD, INTRADAY
 from ..functions.sampling import hash_uniform
 from ..operators import catalog, distances, forecast
+from ..operators.request_forecasts import forecast_requests
 from ..session import materialize
 from ..sources import delivered, tables
 from ..sources.sinks import save_table, save_text
@@ -231,7 +232,7 @@ def forecast_all_variants(spark: SparkSession, folder: str, point=POINT,
 
 
 def _requests_job(spark: SparkSession, folder: str, variant: str, output: str | None) -> DataFrame:
-    result = forecast.forecast(tables.temperature(spark, folder), tables.stations(spark, folder),
+    result = forecast_requests(tables.temperature(spark, folder), tables.stations(spark, folder),
                                tables.forecast_targets(spark, folder), variant)
     if output:
         save_table(result, output)
@@ -266,7 +267,7 @@ def forecast_verification(spark: SparkSession, folder: str,
     targets = tables.forecast_targets(spark, folder)
     temperature = tables.temperature(spark, folder)
     stations = tables.stations(spark, folder)
-    predicted = forecast.forecast(temperature, stations, targets, DAY_AHEAD)
+    predicted = forecast_requests(temperature, stations, targets, DAY_AHEAD)
     observed = (distances.targets_nearby_observations(targets, temperature, stations, radius_km)
                 .where(F.col("value").isNotNull())
                 .groupBy("target_id")
@@ -290,7 +291,7 @@ def forecast_sampled_history(spark: SparkSession, folder: str, fraction: float =
     """
     temperature = tables.temperature(spark, folder)
     sample = temperature.where(hash_uniform(salt) < F.lit(float(fraction)))
-    result = forecast.forecast(sample, tables.stations(spark, folder),
+    result = forecast_requests(sample, tables.stations(spark, folder),
                                tables.forecast_targets(spark, folder), variant)
     return result.select("target_id", "prediction_sum", "prediction_product",
                          F.lit(float(fraction)).alias("fraction"))

@@ -29,6 +29,7 @@ from ..functions.exact import exact_sum, to_double
 from ..functions.kernels import INTRADAY
 from ..operators import forecast
 from ..operators.areas import membership
+from ..operators.request_forecasts import forecast_requests
 from ..operators.climate import SUMMARY_YEARS, PRECIPITATION_YEARS, WARM_THRESHOLD
 from ..sources import delivered
 from ..sources.tables import DELIVERED_LINES_SCHEMA, FORECAST_TARGETS_SCHEMA, READINGS_SCHEMA
@@ -224,7 +225,7 @@ def forecast_writer(temperature: DataFrame, stations: DataFrame, table: str, var
     column = "prediction_product" if combine == forecast.PRODUCT else "prediction_sum"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        answers = forecast.forecast(temperature, stations, batch, variant)
+        answers = forecast_requests(temperature, stations, batch, variant)
         (answers.select("target_id", F.col(column).alias("prediction"))
          .write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}"))
     return write

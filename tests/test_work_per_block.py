@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from meteoflow.operators import filling
+from meteoflow.operators import distances, filling, forecast
+from meteoflow.operators.request_forecasts import forecast_requests
 
 from .rows import readings, stations
 
@@ -24,3 +26,27 @@ def test_gaps_across_blocks_are_filled_without_pairing_rows(spark):
     assert got == {("1", day[0]): (1.0, False), ("1", day[1]): (pytest.approx(7.0), True), ("1", day[2]): (None, True),
                    ("1", day[3]): (pytest.approx(10.0), True), ("1", day[4]): (5.0, False),
                    ("2", day[1]): (7.0, False), ("2", day[2]): (None, True), ("2", day[3]): (10.0, False)}
+
+
+def test_station_pairs_are_dealt_over_many_tasks(spark):
+    catalog = stations(spark, [(str(i), 58, 14 + i / 100) for i in range(300)])
+    pairs = distances.station_pair_distances(catalog)
+    assert pairs.count() == 300 * 300
+    largest = pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 300 * 300 / 20
+
+
+@pytest.mark.parametrize("variant", ["intraday", "day_ahead"])
+def test_requests_do_not_multiply_readings(spark, variant):
+    history = readings(spark, [(s, f"2013-0{m}-04", f"{h:02d}:00:00", m + h + float(s))
+                               for s in "12" for m in range(1, 8) for h in (4, 12, 20)])
+    catalog = stations(spark, [("1", 58, 14), ("2", 59, 15)])
+    requests = spark.createDataFrame(
+        [(i, 58.2 if i else None, 14.0, dt.date(2013, 1 + i, 4), "12:00:00") for i in range(7)],
+        "target_id long, lat double, lon double, day date, time string")
+    got = forecast_requests(history, catalog, requests, variant)
+    assert "r_day#" not in "".join(line for line in plan(got).splitlines() if "t_day#" in line and " Join " in line)
+    expected = {r.target_id: r for r in forecast.forecast(history, catalog, requests, variant).collect()}
+    for row in got.collect():
+        assert tuple(row) == tuple(
+            v if v is None else pytest.approx(v, rel=1e-12) for v in expected[row.target_id])
