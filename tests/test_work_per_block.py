@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from meteoflow.operators import distances, filling, forecast
+from meteoflow.operators import day_ahead_tuning, distances, filling, forecast, tuning
 from meteoflow.operators.request_forecasts import forecast_requests
 
 from .rows import readings, stations
@@ -50,3 +50,13 @@ def test_requests_do_not_multiply_readings(spark, variant):
     for row in got.collect():
         assert tuple(row) == tuple(
             v if v is None else pytest.approx(v, rel=1e-12) for v in expected[row.target_id])
+
+
+@pytest.mark.parametrize("module", [tuning, day_ahead_tuning])
+def test_held_out_readings_do_not_meet_every_station(spark, module):
+    split = spark.sql("""SELECT '1' AS station, DATE '2013-07-04' + CAST(id AS INT) AS date, '12:00:00' AS time,
+                         CAST(id AS DOUBLE) AS value, IF(id = 200, 'test', 'train') AS split FROM range(201)""")
+    candidates = spark.sql("SELECT 'distance' AS kernel, 50.0D AS h")
+    result = module.holdout_predictions(split, stations(spark, [("1", 58, 14)]), candidates)
+    assert "station_b" not in plan(result) and "distance_km" not in plan(result)
+    assert [r.prediction for r in result.collect()] == [pytest.approx(99.5)]
