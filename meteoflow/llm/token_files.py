@@ -46,6 +46,8 @@ WORDS = 500_000
 # Blanks in a row or at the end don't tell where a token begins.
 UNSURE = re.compile(r" (?:\s|$)")
 BATCH_BYTES = 32_000_000
+# Characters encoded at a time. Their words and encodings take many times the text's own memory.
+SLICE_CHARS = 1_000_000
 
 
 class Encoder:
@@ -89,12 +91,27 @@ class Encoder:
                 for text, words in zip(texts, split)]
 
 
+def slices(texts: pd.Series) -> Iterator[pd.Series]:
+    """``texts`` in order, in runs of at most ``SLICE_CHARS`` characters or of one longer text."""
+    ends, start = texts.str.len().cumsum().to_numpy(), 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_CHARS, "right")))
+        yield texts.iloc[start:end]
+        start = end
+
+
+def packed(encoder: Encoder, texts: pd.Series) -> pd.DataFrame:
+    """The compressed frame of each text's ids, with their length and checksum."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    rows = [(pack(ids), len(ids), xxh64_intdigest(ids) & 0xFFFFFFFF)
+            for part in slices(texts) for ids in encoder.ids(part)]
+    return pd.DataFrame(rows, columns=["frame", "plain", "checksum"])
+
+
 def _frames(sent):
     def frames(texts: pd.Series) -> pd.DataFrame:
-        pack = zstandard.ZstdCompressor(level=3).compress
-        ids = sent.value.ids(texts)
-        return pd.DataFrame({"frame": [pack(i) for i in ids], "plain": [len(i) for i in ids],
-                             "checksum": [xxh64_intdigest(i) & 0xFFFFFFFF for i in ids]})
+        return packed(sent.value, texts)
 
     return F.pandas_udf(frames, "frame binary, plain long, checksum long")
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -76,6 +77,18 @@ def test_token_files_of_no_documents(spark, tokenizer, scratch):
     assert token_files.read(spark, f"{scratch}/ids").collect() == []
 
 
+def test_long_batches_are_encoded_in_slices(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE_CHARS", 100)
+    texts = pd.Series(["", "one two " * 30, *["three four five "] * 20, "", ""])
+    encoder, sizes = token_files.Encoder(tokenizer, 0), []
+    ids = encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda part: sizes.append((len(part), sum(map(len, part)))) or ids(part))
+    frames = token_files.packed(encoder, texts)
+    assert all(n == 1 or chars <= 100 for n, chars in sizes) and sum(n for n, _ in sizes) == len(texts)
+    unpack = zstandard.ZstdDecompressor().decompress
+    assert [np.frombuffer(unpack(f), "<u4").tolist() for f in frames["frame"]] == [plain_ids(tokenizer, t) for t in texts]
+
+
 def plain_audit(rows, least, top):
     """The audit term by term, without cells."""
     counts, held = defaultdict(Counter), defaultdict(Counter)
