@@ -5,7 +5,8 @@ hashed, the documents that hold each are counted, and a line whose key reaches t
 stays only in the document with the smallest id.
 
 Only 16-byte hashes travel for the count. A line found in a third of all documents costs
-one partial row per task there. The counted keys are written before they meet the documents'
+one partial row per task there. The hashes are written once, since both the count and the
+search for lines to drop read them. The counted keys are written before they meet the documents'
 lines again, which leaves a join of plain shuffles, in which Spark can split the hot key.
 What returns to a document is the positions of the lines to drop.
 """
@@ -47,6 +48,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_documents: int =
             .select("doc_id", mark, F.transform(lines, lambda line: hashed_key(line, min_chars)).alias("keys"))
             .select("doc_id", "mark", F.posexplode("keys").alias("position", "key"))
             .where("key IS NOT NULL"))
+    keys = materialize(keys, "line-keys")
     # Two documents are told apart by the smallest and largest id; more have to be counted.
     held = keys.select("key", "doc_id") if min_documents <= 2 else keys.select("key", "doc_id").distinct()
     shared = (held.groupBy("key")

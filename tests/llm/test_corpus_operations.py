@@ -80,6 +80,12 @@ def test_shared_lines_of_rows_that_repeat_an_id(spark):
     assert {r["n_dropped"] for r in line_dedup.drop_shared_lines(docs, min_documents=3).collect()} == {0}
 
 
+def test_lines_are_hashed_once(spark):
+    kept = line_dedup.drop_shared_lines(documents(spark, ["a line of many", "a line of many\nand another"]))
+    assert "md5" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.text for r in kept.collect()) == ["a line of many", "and another"]
+
+
 def test_many_shared_lines_take_linear_time(spark):
     def seconds(n):
         text = "\n".join(f"shared line number {k}" for k in range(n))
