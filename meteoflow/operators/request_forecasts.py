@@ -21,8 +21,8 @@ from .catalog import require_known, station_positions
 from .forecast import BANDWIDTHS, _ratio, prepare_readings, prepare_targets
 
 PARTS = 256
-# Weights held at a time: 16 MB.
-TABLE_CELLS = 2_000_000
+# Weights held at a time: half a megabyte, which stays in a core's cache.
+TABLE_CELLS = 65_536
 SUMS = ("p_num", "p_den", "s_num", "s_den")
 
 
@@ -36,13 +36,17 @@ def _day_kernel(days: int, h: float, variant: str) -> np.ndarray:
     return _kernel(d % 365 + ((d + 730) // 1460 if variant == INTRADAY else 0.2 * d / 365), h, variant)
 
 
-def _weighted_sums(sides: np.ndarray, dates: np.ndarray, days: np.ndarray, weights: np.ndarray, lag: int) -> np.ndarray:
-    """Sums of ``sides`` over the dates before each of ``days``, weighted by the days between less ``lag``."""
-    total = np.zeros((len(sides), len(days)))
-    size = max(1, TABLE_CELLS // len(days))
+def _lagged(weights: np.ndarray, zeros: int, lag: int) -> np.ndarray:
+    """Weights by the days between a date and a later one, less ``lag``, after ``zeros`` for dates that aren't later."""
+    return np.concatenate([np.zeros(zeros), weights[1 - lag:]])
+
+
+def _weighted_sums(sides: np.ndarray, dates: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sums of ``sides`` over ``dates`` for each requested day, whose weight for a date is at its place less the date."""
+    total = np.zeros((len(sides), len(places)))
+    size = max(1, TABLE_CELLS // len(places))
     for at in range(0, len(dates), size):
-        between = days - dates[at:at + size, None]
-        total += sides[:, at:at + size] @ np.where(between > 0, weights[np.maximum(between - lag, 0)], 0.0)
+        total += sides[:, at:at + size] @ weights.take(places - dates[at:at + size, None])
     return total
 
 
@@ -55,6 +59,8 @@ def _part_sums(readings: pd.DataFrame, requests: pd.DataFrame, variant: str,
     days, day_of = np.unique(requests["t_day"].to_numpy(np.int64), return_inverse=True)
     clock = requests["t_clock"].to_numpy(np.int64)
     weights = _day_kernel(max(0, int(days[-1]) - int(readings["r_day"].min())), h_day, variant)
+    ahead = max(0, int(readings["r_day"].max()) - int(days[0]))
+    places, (whole, closer) = days + ahead, [_lagged(weights, ahead + 1, lag) for lag in (0, 1)]
     totals = np.zeros((4, len(requests)))
     for (lat, lon), station in readings.groupby(["lat", "lon"], sort=False):
         near = _kernel(haversine_table([lat], [lon], requests["t_lat"], requests["t_lon"])[0], h_dist, variant)
@@ -64,12 +70,12 @@ def _part_sums(readings: pd.DataFrame, requests: pd.DataFrame, variant: str,
             sides = np.vstack([series["value"].to_numpy(float), np.ones(len(series))])
             running = np.hstack([np.zeros((2, 1)), np.cumsum(sides, axis=1)])
             before = running[:, np.searchsorted(dates, days)]
-            seasonal, history = _weighted_sums(sides, dates, days, weights, 0)[:, day_of], before[:, day_of]
+            seasonal, history = _weighted_sums(sides, dates, places, whole)[:, day_of], before[:, day_of]
             if variant == INTRADAY:
                 # A reading later in its day than the request is one whole day closer to it.
                 later = r_clock > clock
                 if later.any():
-                    seasonal = np.where(later, _weighted_sums(sides, dates, days, weights, 1)[:, day_of], seasonal)
+                    seasonal = np.where(later, _weighted_sums(sides, dates, places, closer)[:, day_of], seasonal)
                 same_day = np.where(r_clock < clock, (running[:, np.searchsorted(dates, days, "right")] - before)[:, day_of], 0)
                 seasonal, history = seasonal + same_day, history + same_day
             hour = _kernel(np.abs(clock - r_clock) / (3600 if variant == INTRADAY else 60), h_hour, variant)

@@ -1,11 +1,14 @@
 """Jobs over pairs of stations or instants keep to blocks: no pair becomes a row of a join."""
 
 import datetime as dt
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meteoflow.operators import day_ahead_tuning, distances, filling, forecast, tuning
+from meteoflow.operators import day_ahead_tuning, distances, filling, forecast, request_forecasts, tuning
 from meteoflow.operators.request_forecasts import forecast_requests
 
 from .rows import readings, stations
@@ -52,6 +55,22 @@ def test_requests_do_not_multiply_readings(spark, variant):
             v if v is None else pytest.approx(v, rel=1e-12) for v in expected[row.target_id])
 
 
+def test_weights_of_many_days_and_dates_stay_few_at_a_time():
+    dates, days = np.arange(10_000), np.arange(5_000, 15_000, 25)
+    readings = pd.DataFrame({"lat": 58.0, "lon": 14.0, "r_day": dates, "r_clock": 720, "value": dates % 7 * 1.0})
+    requests = pd.DataFrame({"_id": days, "t_lat": 58.0, "t_lon": 14.0, "t_day": days, "t_clock": 720})
+    tracemalloc.start()
+    got = request_forecasts._part_sums(readings, requests, "day_ahead", (40.0, 10.0, 2.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8e6
+    for k in (0, 199, 399):
+        d = days[k] - dates[dates < days[k]]
+        weights = np.exp(-(d % 365 + 0.2 * d / 365) ** 2 / 100)
+        assert got["p_den"][k] == pytest.approx(weights.sum())
+        assert got["p_num"][k] == pytest.approx(weights @ (dates[dates < days[k]] % 7))
+
+
 @pytest.mark.parametrize("module", [tuning, day_ahead_tuning])
 def test_held_out_readings_do_not_meet_every_station(spark, module):
     split = spark.sql("""SELECT '1' AS station, DATE '2013-07-04' + CAST(id AS INT) AS date, '12:00:00' AS time,
