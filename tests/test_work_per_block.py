@@ -79,3 +79,29 @@ def test_held_out_readings_do_not_meet_every_station(spark, module):
     result = module.holdout_predictions(split, stations(spark, [("1", 58, 14)]), candidates)
     assert "station_b" not in plan(result) and "distance_km" not in plan(result)
     assert [r.prediction for r in result.collect()] == [pytest.approx(99.5)]
+
+
+def test_weights_between_two_places_are_worked_out_once(monkeypatch):
+    n = 400
+    t = np.arange(n, dtype=np.int64)
+    history = pd.DataFrame({"x": [58.0, 59.0], "y": 14.0, "times": [t[::2], t[1::2]],
+                            "sums": [t[::2] * 1.0, t[1::2] * 1.0], "counts": [np.ones(n // 2)] * 2})
+    probes = pd.DataFrame({"x": 58.0, "y": 14.0, "t": t[::-1]})
+    calls = []
+    weigh = held_out.weights_of
+    monkeypatch.setattr(held_out, "weights_of", lambda *of: calls.append(of) or weigh(*of))
+    got = held_out._span(history, probes, [50.0, 100.0], "intraday", None).sort_values("t")
+    assert len(calls) == 1
+    near = weigh(haversine_table([58.0], [14.0], [58.0, 59.0], [14.0, 14.0])[0], [50.0, 100.0], "intraday")
+    for k in (1, 255, 256, 257, 399):
+        weights = near[t[:k] % 2]
+        np.testing.assert_allclose(got["predictions"].iloc[k], t[:k] @ weights / weights.sum(axis=0))
+    assert np.isnan(got["predictions"].iloc[0]).all()
+
+
+def test_days_are_weighed_by_how_far_back_they_lie():
+    totals = np.arange(100.0).reshape(2, 50)
+    weights = np.random.default_rng(1).random((60, 3))
+    days = np.array([49, 0, 7, 7, *range(1, 40)])
+    for day, got in zip(days, held_out.weighted_days(totals, days, weights)):
+        np.testing.assert_allclose(got, totals[:, :day] @ weights[day - np.arange(day)])
