@@ -2,23 +2,22 @@
 requests land as Parquet files in a folder.
 
 Every job is a Structured Streaming query over a file source. Progress
-(offsets and aggregation state) lives in a checkpoint folder on shared
-storage, so a stopped or failed job resumes where it left off. Results go
-through ``foreachBatch`` into a versioned folder: each micro-batch writes
-``<table>/batch=<id>`` with overwrite, so a micro-batch replayed after a
-failure replaces its own earlier attempt instead of adding to it — the
-table sees every row exactly once. Readers take the newest version of each
-key (``read_current``).
-
-No watermark is set: a reading counts however late it arrives. Aggregation
-state therefore grows with the number of keys (station-days, years, months),
-so a session with many keys should choose Spark's RocksDB state store, which
-keeps state on local disk instead of the executor heap.
+lives in a checkpoint folder on shared storage, so a stopped or failed job
+resumes where it left off. Results go through ``foreachBatch``: each
+micro-batch writes ``<table>/batch=<id>`` with overwrite, so a micro-batch
+replayed after a failure replaces its own earlier attempt instead of adding
+to it — the table sees every row exactly once.
+
+A micro-batch of a summary writes what its rows add to each key they touch: a
+partial total, count or maximum. Readers combine the parts of each key
+(``read_current``). So no aggregation state is kept or saved between batches,
+a batch costs as much as its own rows however long the history is, and a
+reading counts however late it arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +34,8 @@ from ..sources import delivered
 from ..sources.tables import DELIVERED_LINES_SCHEMA, FORECAST_TARGETS_SCHEMA, READINGS_SCHEMA
 
 BATCH = "batch"
+# How the parts of a value that several micro-batches wrote make one.
+COMBINED = {"total": lambda part: to_double(F.sum(part)), "n_readings": F.sum, "max_value": F.max}
 
 
 def file_stream(spark: SparkSession, source: str, schema,
@@ -46,27 +47,25 @@ def file_stream(spark: SparkSession, source: str, schema,
     return reader.parquet(source)
 
 
-def versioned_writer(table: str):
-    """foreachBatch sink writing each micro-batch to its own folder, idempotently."""
+def summary_writer(table: str, summarize: Callable[[DataFrame], DataFrame]):
+    """foreachBatch sink writing each micro-batch's summary to its own folder, idempotently."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+        summarize(batch).write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
     return write
 
 
 def read_current(spark: SparkSession, table: str, keys: Sequence[str],
                  values: Sequence[str]) -> DataFrame:
-    """The newest version of every key in a versioned table."""
-    rows = spark.read.parquet(table)
-    latest = F.max_by(F.struct(*values), F.col(BATCH))
-    return (rows.groupBy(*keys).agg(latest.alias("_v"))
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+    """Every key of a summary table with the parts of all micro-batches combined."""
+    return (spark.read.parquet(table).groupBy(*keys)
+            .agg(*[COMBINED[v](v).alias(v) for v in values]))
 
 
 def compact(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str],
             output: str) -> DataFrame:
-    """Write the newest version of every key to ``output`` as one plain table.
+    """Write the combined values of every key to ``output`` as one plain table.
 
-    Readers of a long-running versioned table scan every micro-batch folder;
+    Readers of a long-running summary table scan every micro-batch folder;
     a compacted copy holds one row per key. The source table is left as it is,
     so the streaming job keeps running against it.
     """
@@ -75,15 +74,14 @@ def compact(spark: SparkSession, table: str, keys: Sequence[str], values: Sequen
 
 
 def read_appended(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
-    """All rows of an append-only versioned table."""
+    """All rows of an append-only table."""
     return spark.read.parquet(table).select(*columns)
 
 
-def _start(updates: DataFrame, table: str, checkpoint: str, output_mode: str,
+def _start(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: str, checkpoint: str,
            available_now: bool, processing_time: str | None, name: str) -> StreamingQuery:
-    writer = (updates.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(versioned_writer(table)).queryName(name))
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(summary_writer(table, summarize)).queryName(name))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -94,17 +92,16 @@ def _start(updates: DataFrame, table: str, checkpoint: str, output_mode: str,
 # -- summaries kept current ---------------------------------------------------------------------
 
 def daily_precipitation_updates(readings: DataFrame) -> DataFrame:
-    """Running exact totals per (station, date); each batch emits the keys it touched."""
+    """What the readings add to the exact total of each (station, date)."""
     return (readings.where(F.col("value").isNotNull())
-            .groupBy("station", "date").agg(exact_sum("value").alias("total_exact"))
-            .select("station", "date", to_double(F.col("total_exact")).alias("total")))
+            .groupBy("station", "date").agg(exact_sum("value").alias("total")))
 
 
 def start_daily_precipitation(spark: SparkSession, source: str, table: str, checkpoint: str,
                               available_now: bool = True, processing_time: str | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = file_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
-    return _start(daily_precipitation_updates(stream), table, checkpoint, "update",
+    return _start(stream, daily_precipitation_updates, table, checkpoint,
                   available_now, processing_time, "daily_precipitation")
 
 
@@ -121,7 +118,7 @@ def start_yearly_max_temperature(spark: SparkSession, source: str, table: str, c
                                  available_now: bool = True, processing_time: str | None = None,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = file_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
-    return _start(yearly_max_updates(stream), table, checkpoint, "update", available_now,
+    return _start(stream, yearly_max_updates, table, checkpoint, available_now,
                   processing_time, "yearly_max_temperature")
 
 
@@ -140,7 +137,7 @@ def start_monthly_count_above(spark: SparkSession, source: str, table: str, chec
                               available_now: bool = True, processing_time: str | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = file_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
-    return _start(monthly_count_above_updates(stream), table, checkpoint, "update",
+    return _start(stream, monthly_count_above_updates, table, checkpoint,
                   available_now, processing_time, "monthly_count_above")
 
 
@@ -150,8 +147,8 @@ def current_monthly_count_above(spark: SparkSession, table: str) -> DataFrame:
 
 def area_station_month_updates(readings: DataFrame, area_stations: DataFrame,
                                years=PRECIPITATION_YEARS) -> DataFrame:
-    """Running exact monthly totals per (area, member station). The membership
-    list is read whole and joined to the stream; a first report of a station
+    """What the readings add to the exact monthly totals per (area, member station).
+    The membership list is read whole and joined to them; a first report of a station
     in a month adds a key, which is how it enters the area's divisor."""
     rows = (readings.where(F.col("value").isNotNull() & in_years("date", years))
             .select("station", F.year("date").alias("year"), F.month("date").alias("month"),
@@ -166,7 +163,7 @@ def start_area_monthly_precipitation(spark: SparkSession, source: str, area_stat
                                      processing_time: str | None = None,
                                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = file_stream(spark, source, READINGS_SCHEMA, max_files_per_trigger)
-    return _start(area_station_month_updates(stream, area_stations), table, checkpoint, "update",
+    return _start(stream, lambda batch: area_station_month_updates(batch, area_stations), table, checkpoint,
                   available_now, processing_time, "area_monthly_precipitation")
 
 
@@ -174,7 +171,7 @@ def current_area_monthly_precipitation(spark: SparkSession, table: str) -> DataF
     """Mean of the current member totals per (area, year, month)."""
     totals = read_current(spark, table, ["area", "station", "year", "month"], ["total"])
     return (totals.groupBy("area", "year", "month")
-            .agg((to_double(F.sum("total")) / F.count(F.lit(1))).alias("mean_total")))
+            .agg((to_double(exact_sum("total")) / F.count(F.lit(1))).alias("mean_total")))
 
 
 # -- ingestion and request answering ----------------------------------------------------------

@@ -55,6 +55,19 @@ def test_yearly_max_and_monthly_count_streams(spark, scratch):
     assert ok, why
 
 
+def test_summary_streams_keep_no_state_between_batches(spark, scratch):
+    members = spark.createDataFrame([("1", "A")], "station string, area string")
+    starts = {"d": upkeep.start_daily_precipitation, "y": upkeep.start_yearly_max_temperature,
+              "m": upkeep.start_monthly_count_above,
+              "a": lambda s, source, t, c: upkeep.start_area_monthly_precipitation(s, source, members, t, c)}
+    readings(spark, FIRST).write.parquet(f"{scratch}/landing")
+    for name, start in starts.items():
+        query = start(spark, f"{scratch}/landing", f"{scratch}/{name}", f"{scratch}/{name}-chk")
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] == len(FIRST)
+        assert not query.lastProgress["stateOperators"]
+
+
 def test_area_stream_counts_a_late_first_report_in_the_divisor(spark, scratch):
     members = spark.createDataFrame([("1", "A"), ("2", "A"), ("2", "A"), ("3", "B")],
                                     "station string, area string")
