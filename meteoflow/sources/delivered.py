@@ -46,14 +46,18 @@ def strip_one_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def _reading_fields(fields: Column):
-    station, date_text, time_text = fields[0], fields[1], fields[2]
+def _parsed_date(date_text: Column) -> Column:
+    """The date, or null; only text of the right form is parsed, since a failed parse is slow."""
+    return F.when(date_text.rlike(ISO_DATE), F.try_to_date(date_text, "yyyy-MM-dd"))
+
+
+def _reading_fields(fields: Column, parsed: Column):
+    station, time_text = fields[0], fields[2]
     value_text, quality_text = F.trim(fields[3]), fields[4]
-    parsed = F.try_to_date(date_text, "yyyy-MM-dd")
     # Year 0000 parses in the proleptic calendar but names no real date.
     parsed_date = F.when(F.year(parsed) >= 1, parsed)
-    valid = (station.rlike(DIGITS) & date_text.rlike(ISO_DATE)
-             & parsed_date.isNotNull() & time_text.rlike(CLOCK) & value_text.rlike(NUMERAL))
+    valid = (station.rlike(DIGITS) & parsed_date.isNotNull() & time_text.rlike(CLOCK)
+             & value_text.rlike(NUMERAL))
     typed = {
         "station": station,
         "date": parsed_date,
@@ -83,12 +87,17 @@ def classify_lines(lines: DataFrame, kind_of_all: str | None = None) -> DataFram
     kind = F.lit(kind_of_all) if kind_of_all else file_kind(F.col("file_name"))
     if "line_no" not in lines.columns:
         lines = lines.withColumn("line_no", F.lit(None).cast("int"))
-    clean = strip_one_cr(F.col("line"))
-    fields = F.split(clean, ";", -1)
+    # Each step is a projection of its own, so that a line is split and its date parsed once,
+    # not once for every column that uses them.
+    lines = lines.select("file_name", "line_no", "line", kind.alias("kind"),
+                         strip_one_cr(F.col("line")).alias("_clean"))
+    lines = lines.withColumn("_split", F.split("_clean", ";", -1))
     # ``element_at``-style access beyond the end would fail under ANSI rules;
-    # padding keeps indexing total, while the size checks still use ``fields``.
-    padded = F.concat(fields, F.array_repeat(F.lit(""), 5))
-    r_valid, r = _reading_fields(padded)
+    # padding keeps indexing total, while the size checks still use the split line.
+    lines = lines.withColumn("_fields", F.concat("_split", F.array_repeat(F.lit(""), 5)))
+    lines = lines.withColumn("_parsed", _parsed_date(F.col("_fields")[1]))
+    kind, clean, fields, padded = (F.col(name) for name in ("kind", "_clean", "_split", "_fields"))
+    r_valid, r = _reading_fields(padded, F.col("_parsed"))
     r_valid = r_valid & (F.size(fields) == 5)
     s_valid, s = _station_fields(padded)
     s_valid = s_valid & (F.size(fields) >= 5)
@@ -103,7 +112,7 @@ def classify_lines(lines: DataFrame, kind_of_all: str | None = None) -> DataFram
     ok = F.col("valid")
     station = (F.when(is_reading, r["station"]).when(kind == "stations", s["station"])
                .when(kind == "areas", a_station))
-    return (lines.select("file_name", "line_no", "line", kind.alias("kind"), clean.alias("_clean"),
+    return (lines.select("file_name", "line_no", "line", "kind",
                          valid.alias("valid"), station.alias("_station"),
                          F.when(is_reading, r["date"]).alias("_date"),
                          F.when(is_reading, r["time"]).alias("_time"),

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from meteoflow.plans import climate_jobs, forecast_jobs, geo_jobs, ingest_jobs, tuning_jobs
+from meteoflow.sources import delivered, tables
 
 from .conftest import folder_of
 
@@ -61,3 +62,10 @@ def test_all_four_forecasts_scan_the_readings_once(spark, data_root):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet [^\n]*temperature_readings", final)) == 1
+
+
+def test_a_delivered_line_is_split_once_and_its_date_parsed_once(spark, data_root):
+    lines = tables.delivered_lines(spark, folder_of(data_root, "sf0.001"))
+    plan = delivered.classify_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    assert len(re.findall(r"(?:gettimestamp|try_to_date|to_date)\(", plan)) == 1
