@@ -10,8 +10,9 @@ The tables of words and n-grams grow with the corpus and stay distributed. Only
 up a given share of all tokens, so a bounded number, go to the executors as an automaton. A
 document is read once from left to right, and the walk adds up the log-probabilities. What the
 complete model would add for a word or n-gram beyond the automaton is a fixed amount, wherever
-it stands. So these come out with the sum, meet the tables in a join, and are added to it: the
-score is that of the complete model.
+it stands. The amounts of common n-grams, again those above a given share, stand in a sorted array
+beside the automaton. All others come out with the sum, meet the tables in a join, and are added to
+it: the score is that of the complete model.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from .common import body
 END = b"\n"
 ORDER = 3
 WORD_SHARE, GRAM_SHARE = 1e-6, 1e-5
+# At most a million n-grams of each length can have this share, so 16 MB of keys and amounts.
+COMMON_SHARE = 1e-6
 LEAST = 4
 DISCOUNT = 0.75
 FLUSH = 500_000
@@ -114,6 +117,14 @@ def _mapped(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def _places(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``keys`` stand in the sorted ``table``, and which of them do."""
+    place = np.searchsorted(table, keys)
+    there = place < len(table)
+    there[there] = table[place[there]] == keys[there]
+    return place, there
+
+
 def _gram_counter(sent):
     """Counts the n-grams one word longer than the last of the maps of kept ones. An n-gram can
     only occur often enough when both n-grams within it do."""
@@ -212,10 +223,10 @@ READ = "doc_id long, text_hash long, key long, n long, n_tokens long, n_known lo
 
 
 def _reader(sent, order: int):
-    """Reads documents into a row of sums for each, and a row for each word and n-gram beyond the
-    automaton."""
+    """Reads documents into a row of sums for each, and a row for each word and n-gram that is neither
+    in the automaton nor common."""
     def read(batches):
-        (model, inside, beyond), keys = sent.value, Keys()
+        (model, common, gains, beyond), keys = sent.value, Keys()
         unseen = log10(0.5 / model.floor)
 
         def flushed(docs, seen, rare):
@@ -228,7 +239,9 @@ def _reader(sent, order: int):
                 follows = follows[:-1] & (now[length - 1:-1] != END_KEY)
                 state = _joined(state[:-1], state[1:])
                 at = np.flatnonzero(follows & _mapped(beyond, state))
-                at = at[~np.isin(state[at], inside)]
+                place, there = _places(common, state[at])
+                sums[SUMS.index("walked")] += np.bincount(own[at[there]], gains[place[there]], len(seen))
+                at = at[~there]
                 places.append(own[at])
                 found.append(state[at])
             more = (pa.table({"place": np.concatenate(places), "key": np.concatenate(found)})
@@ -279,8 +292,8 @@ def _prices(level: DataFrame) -> DataFrame:
 
 def fit(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, tuple, int]:
     """The model of ``texts`` (one column): a table (key, known, base, gain) of what words and
-    n-grams beyond the automaton add to a score; the automaton with the keys of its n-grams and a
-    map of those beyond; and the number of tokens."""
+    rare n-grams add to a score; the automaton with the keys of all common n-grams, what those beyond it
+    add, and a map of those beyond; and the number of tokens."""
     spark = texts.sparkSession
     vocabulary = materialize(texts.mapInArrow(_word_counts, "word binary, n long")
                              .groupBy("word").agg(F.sum("n").alias("n"))
@@ -318,14 +331,20 @@ def fit(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, tuple, int]:
     unseen = log10(0.5 / automaton.floor)
     added = beyond[0].select("key", F.lit(1).alias("known"), (F.col("p") - unseen).alias("base"),
                              (F.col("p") - unseen + F.col("price")).alias("gain"))
-    grams = spark.createDataFrame([], "key long, known int, base double, gain double")
+    grams = spark.createDataFrame([], "key long, n long, gain double")
     for level, price in zip(beyond[1:], prices):
         heads = price.select(F.col("key").alias("head"), F.col("price").alias("head_price"))
         grams = grams.unionAll(level.join(heads, "head").select(
-            "key", F.lit(0), F.lit(0.0), F.col("p") - F.col("lower") - F.col("head_price") + F.col("price")))
+            "key", "n", F.col("p") - F.col("lower") - F.col("head_price") + F.col("price")))
     grams = materialize(grams, "model-grams")
+    often = F.col("n") >= max(LEAST, total * COMMON_SHARE)
+    rare = grams.where(~often).select("key", F.lit(0), F.lit(0.0), "gain")
+    common = grams.where(often).select("key", "gain").toArrow()
+    # The automaton has added the n-grams it holds.
     known = np.array([r["key"] for rows in inside[1:] for r in rows], np.int64)
-    return materialize(added.unionAll(grams), "model-values"), (automaton, known, key_map(grams)), total
+    keys, gains = np.append(known, common["key"].to_numpy()), np.append(np.zeros(len(known)), common["gain"].to_numpy())
+    ranks = np.argsort(keys)
+    return materialize(added.unionAll(rare), "model-values"), (automaton, keys[ranks], gains[ranks], key_map(grams)), total
 
 
 def score(docs: DataFrame, held_out: Column, order: int = ORDER, id_col: str = "doc_id",

@@ -8,8 +8,10 @@ import re
 import time
 import uuid
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -318,11 +320,12 @@ def test_backoff_model(spark):
     assert sum(r["score"] for r in rows.values()) > sum(r["base_score"] for r in rows.values())
 
 
-@pytest.mark.parametrize("share", [0, 0.004, 1])
-def test_scores_hold_all_repeated_ngrams(spark, monkeypatch, share):
-    """However little fits in the automaton, the score is that of the complete model."""
+@pytest.mark.parametrize("share, common", [(0, 1), (0.004, 1), (1, 1), (0.004, 0.002), (1, 0.002), (1, 0)])
+def test_scores_hold_all_repeated_ngrams(spark, monkeypatch, share, common):
+    """However little fits in the automaton and beside it, the score is that of the complete model."""
     monkeypatch.setattr(backoff_model, "WORD_SHARE", share / 2)
     monkeypatch.setattr(backoff_model, "GRAM_SHARE", share)
+    monkeypatch.setattr(backoff_model, "COMMON_SHARE", common)
     texts = [" ".join([prose(k % 30, 40), prose(k, 9), prose(k % 7, 12)]) for k in range(150)] + odd_texts()
     rows = {r["doc_id"]: r for r in backoff_model.score(documents(spark, texts), F.col("doc_id") % 5 == 1).collect()}
     seen = [backoff_model.tokens(t or "") for t in texts]
@@ -346,6 +349,17 @@ def test_scores_hold_all_repeated_ngrams(spark, monkeypatch, share):
         assert rows[k]["score"] == pytest.approx(sum(math.log10(chance(tuple(s[max(0, i - 2):i + 1]))) for i in range(len(s))))
 
 
+def test_common_ngrams_are_added_while_reading(spark, monkeypatch):
+    """Only rare words and n-grams become rows that meet the model's tables."""
+    monkeypatch.setattr(backoff_model, "GRAM_SHARE", 1)
+    texts = [prose(k % 5, 30) for k in range(40)]
+    values, model, _ = backoff_model.fit(documents(spark, texts).select("text"))
+    assert values.count() == 0 and len(model[1]) > 0
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(range(40)), pa.array(texts)], ["doc_id", "text_hash", "text"])
+    rows = pa.Table.from_batches(backoff_model._reader(SimpleNamespace(value=model), 3)([batch]))
+    assert rows["doc_id"].to_pylist() == list(range(40))
+
+
 def test_automaton_probabilities_sum_to_one():
     words = {b"a": 0, b"b": 1, backoff_model.END: 2}
     model = backoff_model.Automaton(words, [50, 40, 10], [([1, 3], [30, 25])], 100, 3)
