@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meteoflow.operators import day_ahead_tuning, distances, filling, forecast, request_forecasts, tuning
+from meteoflow.functions.geo import haversine_table
+from meteoflow.operators import day_ahead_tuning, distances, filling, forecast, held_out, request_forecasts, tuning
 from meteoflow.operators.request_forecasts import forecast_requests
 
 from .rows import readings, stations
@@ -105,3 +106,12 @@ def test_days_are_weighed_by_how_far_back_they_lie():
     days = np.array([49, 0, 7, 7, *range(1, 40)])
     for day, got in zip(days, held_out.weighted_days(totals, days, weights)):
         np.testing.assert_allclose(got, totals[:, :day] @ weights[day - np.arange(day)])
+
+
+def test_a_part_of_the_day_gets_one_total_a_date_of_all_other_readings():
+    cells = pd.DataFrame({"block": 0, "e": 3, "c": np.arange(0, 86400, 60), "n": 1, "s": 2.0})
+    got = tuning._by_part(cells, np.array([1, 23]), 3600)
+    assert got.groupby("part").size().to_dict() == {1: 62, 23: 61}
+    rest = got[~got["c"].between(0, 86399)]
+    assert sorted(zip(rest["part"], rest["c"], rest["n"], rest["s"])) == [
+        (1, tuning.BEFORE_ALL, 60, 120), (1, tuning.AFTER_ALL, 1320, 2640), (23, tuning.BEFORE_ALL, 1380, 2760)]
