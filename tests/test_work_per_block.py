@@ -1,6 +1,7 @@
 """Jobs over pairs of stations or instants keep to blocks: no pair becomes a row of a join."""
 
 import datetime as dt
+import re
 import tracemalloc
 
 import numpy as np
@@ -115,3 +116,10 @@ def test_a_part_of_the_day_gets_one_total_a_date_of_all_other_readings():
     rest = got[~got["c"].between(0, 86399)]
     assert sorted(zip(rest["part"], rest["c"], rest["n"], rest["s"])) == [
         (1, tuning.BEFORE_ALL, 60, 120), (1, tuning.AFTER_ALL, 1320, 2640), (23, tuning.BEFORE_ALL, 1380, 2760)]
+
+
+def test_a_reading_is_copied_to_few_groups_of_places(spark):
+    train, probes = (spark.sql("SELECT 58.0D AS x, 14.0D AS y, id AS t, 1 AS day, 2.0D AS value FROM range(9)") for _ in range(2))
+    analyzed = held_out.predict_from_totals(train, probes, [50.0], "intraday")._jdf.queryExecution().analyzed().toString()
+    last = re.search(r"explode\(sequence\(0, (\d+)", analyzed)
+    assert int(last[1]) < 8
